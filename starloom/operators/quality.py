@@ -102,14 +102,13 @@ def check_zip_city(rows: DataFrame, zip_codes: DataFrame, on: tuple[str, ...] =
     """
     from starloom.operators.relational import broadcast_if_small
 
-    towns = zip_codes.select(F.lower("city").alias("_town"), F.col("zipcode").alias("_zip"))
-    towns = broadcast_if_small(towns)
-    keyed = rows.withColumn("_town", F.lower("municipality")).where(
-        F.col("zipcode").isNotNull() & F.col("municipality").isNotNull())
-    known = keyed.join(towns.select("_town").distinct(), "_town", "left_semi")
-    bad = known.join(towns, (F.col("_town") == towns["_town"]) & (F.col("zipcode") == F.col("_zip")),
-                     "left_anti")
-    return bad.drop("_town").withColumn(
+    towns = broadcast_if_small(zip_codes.select(F.lower("city").alias("_town"),
+                                                F.col("zipcode").alias("_zip")).distinct())
+    keyed = rows.where(F.col("zipcode").isNotNull() & F.col("municipality").isNotNull()).withColumns(
+        {"_town": F.lower("municipality"), "_zip": F.col("zipcode")})
+    known = keyed.join(towns.select("_town"), "_town", "left_semi")
+    bad = known.join(towns, ["_town", "_zip"], "left_anti")
+    return bad.drop("_town", "_zip").withColumn(
         "observed", F.concat(_text(_c("zipcode")), F.lit(" "), _c("municipality")))
 
 

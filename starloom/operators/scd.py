@@ -40,7 +40,14 @@ def drop_unchanged_versions(df: DataFrame, key: str, tracked: list[str], start:
     Comparing with the previous row is the same as comparing with the previous kept row, because NULL-safe
     equality is transitive: every row dropped between them equals the kept one.
     """
-    return df.where(~same_as_previous(tracked, key, start))
+    return (df.withColumn("_same", same_as_previous(tracked, key, start))
+            .where(~F.col("_same")).drop("_same"))
+
+
+def unchanged_versions(df: DataFrame, key: str, tracked: list[str], start: str = START) -> DataFrame:
+    """The versions that ``drop_unchanged_versions`` drops."""
+    return (df.withColumn("_same", same_as_previous(tracked, key, start))
+            .where(F.col("_same")).drop("_same"))
 
 
 def delete_matching(df: DataFrame, keys: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -41,13 +41,11 @@ def drop_unchanged_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delete_unchanged_versions(spark: SparkSession, root: str) -> DataFrame:
-    """The candidates deleted as unchanged, found by their composite key."""
+    """The candidates deleted as unchanged, removed from the candidates by their composite key."""
     candidates = _candidates(spark, root).select("visitor_id", "validity_start", *TRACKED)
-    kept = _kept(spark, root)
-    _, deleted = scd.delete_matching(candidates, kept, ["visitor_id", "validity_start"])
-    remaining, _ = scd.delete_matching(candidates, deleted, ["visitor_id", "validity_start"])
-    return remaining.join(kept.select("visitor_id", "validity_start"), ["visitor_id", "validity_start"],
-                          "left_anti").select(*candidates.columns)
+    unchanged = scd.unchanged_versions(candidates, "visitor_id", TRACKED)
+    _, deleted = scd.delete_matching(candidates, unchanged, ["visitor_id", "validity_start"])
+    return deleted
 
 
 def close_validity(spark: SparkSession, root: str) -> DataFrame:
@@ -211,17 +209,11 @@ def load_opening_hours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replace_bridge_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Links per linked activity version after both loads, and which load made them."""
-    run = _opening_run(spark, root)
-    first = run.warehouse.read("dim_opening_hours").agg(F.max("activity_opening_hours_id")).first()[0]
-    links = _links(run)
-    # intervals are numbered load by load, so an id above the first load's count came from the second
-    per_load = F.when(F.col("activity_opening_hours_id") > F.lit(_first_load_max(run)), F.lit(2)) \
-        .otherwise(F.lit(1))
-    del first
-    return links.groupBy("activity_id", "activity_validity_start").agg(
-        F.count(F.lit(1)).alias("links"), F.max(per_load).alias("from_snapshot"))
-
+    """Links per linked activity version after both loads, and the load that made them.
 
-def _first_load_max(run: StarRun) -> int:
-    return run.first_interval_max if hasattr(run, "first_interval_max") else 0
+    Links to unknown activities have no version; no load replaces them, so that group gathers the
+    links of every load and reports the latest.
+    """
+    links = _links(_opening_run(spark, root))
+    return links.groupBy("activity_id", "activity_validity_start").agg(
+        F.count(F.lit(1)).alias("links"), F.max("snapshot").alias("from_snapshot"))

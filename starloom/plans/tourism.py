@@ -164,7 +164,8 @@ class StarRun:
         numbered = number_rows(openings, ["activity_id", "start_time", "duration_seconds"], name="_n")
         numbered = numbered.withColumn("activity_opening_hours_id", F.col("_n") + F.lit(base))
         intervals = numbered.select("activity_opening_hours_id", "start_time_id", "end_time_id",
-                                    "duration_in_minutes", "start_time", "end_time")
+                                    "duration_in_minutes", "start_time", "end_time",
+                                    F.lit(snapshot).alias("snapshot"))
         self.warehouse.append("dim_opening_hours", intervals)
         newest = current_version(self.warehouse.read("dim_activity"), "activity_id", ["activity_sk"])
         links = lookup_surrogates(numbered, newest, "activity_id", {"activity_sk": "activity_sk"})

@@ -113,8 +113,10 @@ ACTIVITY_TRACKED = (
 DIM_ACTIVITY = _schema(("activity_sk", L), ("activity_id", L), ("validity_start", TS),
                        ("validity_end", TS), *ACTIVITY_TRACKED)
 
+# Intervals also keep their two instants and the snapshot whose load created them.
 DIM_OPENING_HOURS = _schema(("activity_opening_hours_id", L), ("start_time_id", L), ("end_time_id", L),
-                            ("duration_in_minutes", DBL), ("start_time", TS), ("end_time", TS))
+                            ("duration_in_minutes", DBL), ("start_time", TS), ("end_time", TS),
+                            ("snapshot", I))
 
 BRIDGE_ACTIVITY_HOURS = _schema(("activity_sk", L), ("activity_opening_hours_id", L))
 
