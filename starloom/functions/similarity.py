@@ -41,25 +41,30 @@ def edit_tenths(a: str | Column, b: str | Column) -> Column:
     """Score of the edit distance between the lower-cased texts, in tenths.
 
     The distance is counted in characters and bounded at 3: Spark's bounded levenshtein returns -1
-    above the bound, so only the four scored distances are tested.
+    above the bound. The score is looked up by position in a literal table so that the distance is
+    referenced, and computed, once.
     """
     a = F.col(a) if isinstance(a, str) else a
     b = F.col(b) if isinstance(b, str) else b
-    d = F.levenshtein(F.lower(a), F.lower(b), len(EDIT_DISTANCE_TENTHS) - 1)
-    score = F.lit(0)
-    for distance in reversed(range(len(EDIT_DISTANCE_TENTHS))):
-        score = F.when(d == F.lit(distance), F.lit(EDIT_DISTANCE_TENTHS[distance])).otherwise(score)
-    return F.coalesce(score, F.lit(0))
+    # a NULL side counts as beyond the bound (-1); the index is never NULL, because element_at's
+    # generated code reads a NULL index as -1, the last element
+    d = F.coalesce(F.levenshtein(F.lower(a), F.lower(b), len(EDIT_DISTANCE_TENTHS) - 1), F.lit(-1))
+    # position 1 holds the score beyond the bound, positions 2.. the scores of distances 0..3
+    table = F.array(*[F.lit(t) for t in (0, *EDIT_DISTANCE_TENTHS)])
+    return F.element_at(table, d + F.lit(2))
 
 
 def owa_sum(tenths: list[Column], weights: tuple[int, ...] | None = None) -> Column:
-    """Weighted sum of the scores sorted from best to worst, as an exact integer."""
+    """Weighted sum of the scores sorted from best to worst, as an exact integer.
+
+    The sorted array is referenced once: Catalyst inlines this expression wherever a filter on it is
+    pushed down, and filters get no common-subexpression elimination, so indexing the sorted array
+    once per weight would recompute every score once per weight.
+    """
     weights = weights or owa_weights(len(tenths))
     ordered = F.sort_array(F.array(*tenths), asc=False)
-    total = F.lit(0)
-    for i, w in enumerate(weights):
-        total = total + ordered[i] * F.lit(w)
-    return total.cast("long")
+    products = F.zip_with(ordered, F.array(*[F.lit(w) for w in weights]), lambda s, w: s * w)
+    return F.aggregate(products, F.lit(0).cast("long"), lambda acc, x: acc + x)
 
 
 def owa_score(tenths: list[Column]) -> Column:
