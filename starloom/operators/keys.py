@@ -60,7 +60,7 @@ def max_key(dim: DataFrame, key: str) -> int:
 
 
 def assign_surrogates(new_rows: DataFrame, dim: DataFrame, key: str, order: list[str | Column]) -> DataFrame:
-    """Give new rows keys above every key already in ``dim``, numbered in ``order``.
+    """Give new rows keys above every key already in ``dim``, numbered 1.. in ``order``.
 
     Existing keys never change, and the keys depend only on the data and the order, not on partitioning.
     """
@@ -69,6 +69,28 @@ def assign_surrogates(new_rows: DataFrame, dim: DataFrame, key: str, order: list
     return numbered.withColumn(key, F.col("_n") + F.lit(base)).drop("_n")
 
 
+LONG_MAX = (1 << 63) - 1
+
+
+def offset_surrogates(batch: DataFrame, dim: DataFrame, sk: str, natural: str) -> DataFrame:
+    """Give a batch with unique integer natural keys surrogate keys above every key in ``dim``.
+
+    A row's key is the largest stored key plus its natural key's offset from the batch's smallest
+    natural key, plus one. That needs two scalars and no shuffle: keys are distinct because natural keys
+    are, larger than every stored key, and independent of partitioning. Gaps are allowed. When the
+    natural keys span too wide a range for 64 bits, the batch is numbered densely in natural-key order
+    instead.
+    """
+    base = max_key(dim, sk)
+    low, high = batch.agg(F.min(natural), F.max(natural)).first()
+    if low is None:
+        return batch.withColumn(sk, F.lit(None).cast("long"))
+    if base + (int(high) - int(low)) + 1 > LONG_MAX:
+        numbered = number_rows(batch, [natural], name="_n")
+        return numbered.withColumn(sk, F.col("_n") + F.lit(base)).drop("_n")
+    return batch.withColumn(sk, F.col(natural).cast("long") - F.lit(int(low)) + F.lit(base + 1))
+
+
 def current_version(dim: DataFrame, key: str, carry: list[str], start: str = "validity_start",
                     attributes: str = "newest") -> DataFrame:
     """The newest version of each natural key (largest start), with the carried columns.

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.keys import max_key, number_rows
+from starloom.operators.keys import offset_surrogates
 
 START, END = "validity_start", "validity_end"
 
@@ -100,15 +100,14 @@ def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[
     * ``overwrite`` columns take the batch value on every version of a key in the batch (SCD1).
     * A candidate equal in ``tracked`` to the key's newest stored version is dropped (SCD2).
     * Periods are closed at the next surviving start.
-    * Candidates get surrogate keys above every stored one, numbered by natural key, so existing keys
+    * Candidates get surrogate keys above every stored one, offset by natural key, so existing keys
       never change and the keys do not depend on partitioning; dropped candidates leave gaps.
 
     The result is lazy; write it before using it twice.
     """
-    base = max_key(dim, sk)
     cand = batch.withColumns({start: F.lit(load_ts).cast("timestamp_ntz"),
                               end: F.lit(None).cast("timestamp_ntz")})
-    cand = number_rows(cand, [key], name="_n").withColumn(sk, F.col("_n") + F.lit(base)).drop("_n")
+    cand = offset_surrogates(cand, dim, sk, key)
     stacked = (dim.select(*columns).withColumn("_new", F.lit(False))
                .unionByName(cand.select(*columns).withColumn("_new", F.lit(True))))
     ordered = _by_key(key, start)

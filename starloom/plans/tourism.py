@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.functions.flags import present, truthy
 from starloom.functions.timeparts import epoch_seconds, instants_to_time_rows, opening_intervals
 from starloom.operators.conform import denormalize_activity, denormalize_visitor
-from starloom.operators.keys import current_version, lookup_surrogates, max_key, number_rows, translate_keys
+from starloom.operators.keys import assign_surrogates, current_version, lookup_surrogates, translate_keys
 from starloom.operators.matching import exclude_merged, final_targets, find_matches, survivors
 from starloom.operators.quality import repair_implications, repair_log
 from starloom.operators.relational import new_keys, replace_bridge_groups
@@ -130,10 +130,12 @@ class StarRun:
         """Hybrid SCD load of one snapshot's visitors; with ``deduplicate``, losers of a match are skipped."""
         joined = self.sources.visitors(snapshot)
         if deduplicate:
+            # the matches are written first and the survivors chosen from the written table, so the
+            # pairs are scored once
             matches = find_matches(joined, window=window, group=None)
-            reservations = self.sources.snapshot("reservation", snapshot)
-            translation = survivors(matches, reservations, group=None)
             matches = self.warehouse.replace("duplicates", matches.withColumn("snapshot", F.lit(snapshot)))
+            reservations = self.sources.snapshot("reservation", snapshot)
+            translation = survivors(matches.drop("snapshot"), reservations, group=None)
             translation = self.warehouse.replace("translation_table",
                                                  translation.withColumn("snapshot", F.lit(snapshot)))
             joined, skipped = exclude_merged(joined, translation.drop("snapshot"), group=None)
@@ -160,9 +162,11 @@ class StarRun:
     def load_opening_hours(self, snapshot: int) -> DataFrame:
         """New intervals for every opening row, linked to the newest version of their activity."""
         openings = opening_intervals(self.sources.snapshot("activity_opening_hours", snapshot))
-        base = max_key(self.warehouse.read("dim_opening_hours"), "activity_opening_hours_id")
-        numbered = number_rows(openings, ["activity_id", "start_time", "duration_seconds"], name="_n")
-        numbered = numbered.withColumn("activity_opening_hours_id", F.col("_n") + F.lit(base))
+        # intervals have no natural key (repeated rows are separate intervals), so they are numbered
+        # densely above the stored ones
+        numbered = assign_surrogates(openings, self.warehouse.read("dim_opening_hours"),
+                                     "activity_opening_hours_id",
+                                     ["activity_id", "start_time", "duration_seconds"])
         intervals = numbered.select("activity_opening_hours_id", "start_time_id", "end_time_id",
                                     "duration_in_minutes", "start_time", "end_time",
                                     F.lit(snapshot).alias("snapshot"))
