@@ -98,6 +98,7 @@ class StarRun:
     warehouse: Warehouse
     audits: dict[str, list[DataFrame]] = field(default_factory=dict)
     reports: dict[str, list[DataFrame]] = field(default_factory=dict)
+    load_times: dict[int, datetime] = field(default_factory=lambda: dict(LOAD_TIMES))
 
     @classmethod
     def fresh(cls, spark: SparkSession, root: str) -> "StarRun":
@@ -120,15 +121,30 @@ class StarRun:
               overwrite: list[str], snapshot: int, schema) -> LoadResult:
         dim = self.warehouse.read(table, schema)
         columns = [f.name for f in schema.fields]
-        result = scd_load(dim, batch, key, sk, tracked, overwrite, LOAD_TIMES[snapshot], columns)
+        result = scd_load(dim, batch, key, sk, tracked, overwrite, self.load_times[snapshot], columns)
         written = self.warehouse.replace(table, result.dimension)
         audit = result.audit.select(F.lit(snapshot).alias("snapshot"), "*")
         self._note(self.audits, table, audit)
         return LoadResult(written, audit)
 
-    def load_visitors(self, snapshot: int, deduplicate: bool = False, window: int = 8) -> LoadResult:
-        """Hybrid SCD load of one snapshot's visitors; with ``deduplicate``, losers of a match are skipped."""
-        joined = self.sources.visitors(snapshot)
+    def loaded(self, table: str, snapshot: int) -> bool:
+        """Whether the dimension already holds versions stamped with this snapshot's load time."""
+        if not self.warehouse.exists(table):
+            return False
+        stamp = F.lit(self.load_times[snapshot]).cast("timestamp_ntz")
+        return self.warehouse.read(table).where(F.col("validity_start") == stamp).limit(1).count() > 0
+
+    def load_visitors(self, snapshot: int, deduplicate: bool = False, window: int = 8,
+                      rows: DataFrame | None = None) -> LoadResult:
+        """Hybrid SCD load of one snapshot's visitors; with ``deduplicate``, losers of a match are skipped.
+
+        ``rows`` are the snapshot's visitor rows when they arrive from elsewhere than the source folder,
+        such as a stream; they are joined to the same snapshot's addresses.
+        """
+        if rows is None:
+            joined = self.sources.visitors(snapshot)
+        else:
+            joined = denormalize_visitor(rows, self.sources.snapshot("address", snapshot))
         if deduplicate:
             # the matches are written first and the survivors chosen from the written table, so the
             # pairs are scored once
