@@ -133,9 +133,9 @@ vdim AS (
     FROM vkept k JOIN vlatest l ON l.visitor_id = k.visitor_id CROSS JOIN vbounds b
 )
 SELECT 'visitor' AS entity, visitor_id AS natural_id, max(validity_start) AS validity_start,
-       arg_max_null(address_zipcode, validity_start) AS address_zipcode, CAST(NULL AS VARCHAR) AS activity_type
+       arg_max(address_zipcode, validity_start) AS address_zipcode, CAST(NULL AS VARCHAR) AS activity_type
 FROM vdim GROUP BY visitor_id
 UNION ALL
-SELECT 'activity', activity_id, max(validity_start), arg_max_null(address_zipcode, validity_start),
-       arg_max_null(activity_type, validity_start)
+SELECT 'activity', activity_id, max(validity_start), arg_max(address_zipcode, validity_start),
+       arg_max(activity_type, validity_start)
 FROM dim GROUP BY activity_id
