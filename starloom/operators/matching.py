@@ -112,17 +112,14 @@ def find_matches(visitors: DataFrame, window: int = 8, threshold: float = MATCH_
 
 def order_matches(matches: DataFrame, by: str = "score", group: str | None = "snapshot",
                   name: str | None = None) -> DataFrame:
-    """Number matches for review: by score ascending, or by the two ids.
+    """Number matches 1..n per group for review: by score ascending, or by the two ids.
 
-    The number is a row_number per group: matches are few (a small share of the visitors), and the
-    report needs one consistent ranking per group.
+    A window partitioned only by the group would gather all of a group's matches in one task, so the
+    numbering uses the same range-partitioned global numbering as the visitor positions.
     """
-    gcols = [group] if group else []
     ids = [F.col("visitor_id_1").asc(), F.col("visitor_id_2").asc()]
     order = ([F.col("owa_score").asc()] + ids) if by == "score" else ids
-    name = name or f"{by}_rank"
-    return matches.withColumn(name, F.row_number().over(Window.partitionBy(*gcols).orderBy(*order))
-                              .cast("long"))
+    return number_rows(matches, order, group=group, name=name or f"{by}_rank")
 
 
 def latest_event_per_pair(pairs: DataFrame, events: DataFrame, key: str, ts: str,

@@ -96,7 +96,8 @@ def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[
     """Load one batch into a dimension with versioned (SCD2) and overwritten (SCD1) columns.
 
     * Every batch row is a candidate version starting at ``load_ts``; the batch must have unique keys and
-      ``load_ts`` must be later than every stored start. A repeated key raises an error inside the job.
+      ``load_ts`` must be later than every stored start. A repeated key is found by a partial aggregate
+      before any keyed window runs, and the load is refused with a ValueError.
     * ``overwrite`` columns take the batch value on every version of a key in the batch (SCD1).
     * A candidate equal in ``tracked`` to the key's newest stored version is dropped (SCD2).
     * Periods are closed at the next surviving start.
@@ -105,6 +106,10 @@ def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[
 
     The result is lazy; write it before using it twice.
     """
+    repeated = (batch.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .select(key).limit(1).collect())
+    if repeated:
+        raise ValueError(f"batch repeats {key} {repeated[0][0]}")
     cand = batch.withColumns({start: F.lit(load_ts).cast("timestamp_ntz"),
                               end: F.lit(None).cast("timestamp_ntz")})
     cand = offset_surrogates(cand, dim, sk, key)
@@ -112,12 +117,9 @@ def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[
                .unionByName(cand.select(*columns).withColumn("_new", F.lit(True))))
     ordered = _by_key(key, start)
     whole = Window.partitionBy(key)
-    repeated = F.lag(start).over(ordered) == F.col(start)
     derived = {
         "_stored": F.max((~F.col("_new")).cast("int")).over(whole) == F.lit(1),
         "_drop": F.col("_new") & same_as_previous(tracked, key, start),
-        "_check": F.when(F.col("_new") & F.coalesce(repeated, F.lit(False)),
-                         F.raise_error(F.concat(F.lit(f"batch repeats {key} "), F.col(key).cast("string")))),
     }
     if overwrite:
         derived["_incoming"] = F.max(F.when(F.col("_new"), F.struct(*overwrite))).over(whole)
@@ -125,7 +127,7 @@ def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[
     if overwrite:
         staged = staged.withColumns({c: F.when(F.col("_incoming").isNotNull(), F.col("_incoming")[c])
                                      .otherwise(F.col(c)) for c in overwrite})
-    kept = staged.where(~F.col("_drop") & F.col("_check").isNull())
+    kept = staged.where(~F.col("_drop"))
     dimension = kept.withColumn(end, F.lead(start).over(ordered)).select(*columns)
     audit = staged.agg(
         F.count_if(~F.col("_new")).alias("rows_before"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,13 +41,21 @@ def scan_snapshot(spark: SparkSession, root: str, table: str, snapshot: int) ->
     return read_table(spark, root, table).where(F.col("snapshot") == F.lit(snapshot)).drop("snapshot")
 
 
-def key_problem(keys: tuple[str, ...]) -> Column:
-    """'null key', 'repeated key' or NULL for each row, from a count over the key."""
-    count = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+def key_problem(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``df`` with ``problem``: 'null key', 'repeated key' or NULL for each row.
+
+    Rows per key are counted by an aggregate that combines inside every task before its shuffle, and
+    the counts are joined back; a heavily repeated key is therefore never gathered into one task by a
+    window, and adaptive execution splits its partition in the join.
+    """
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    return F.when(null_key, F.lit("null key")).when(count > 1, F.lit("repeated key"))
+    repeated = (df.where(~null_key).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select(*keys, F.lit(True).alias("_repeated")))
+    joined = df.join(repeated, list(keys), "left")
+    problem = F.when(null_key, F.lit("null key")).when(F.col("_repeated"), F.lit("repeated key"))
+    return joined.withColumn("problem", problem).drop("_repeated").select(*df.columns, "problem")
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str, snapshot: int,
@@ -55,10 +63,10 @@ def read_snapshot(spark: SparkSession, root: str, table: str, snapshot: int,
     """Read one table of one snapshot and split off the rows whose key is NULL or repeated.
 
     Returns ``(rows, quarantine)``. ``rows`` has the declared columns without ``snapshot``;
-    ``quarantine`` has the same columns plus ``problem``. Both come from one shuffle on the key.
+    ``quarantine`` has the same columns plus ``problem``.
     """
     keys = keys or SOURCE_KEYS[table]
-    checked = scan_snapshot(spark, root, table, snapshot).withColumn("problem", key_problem(keys))
+    checked = key_problem(scan_snapshot(spark, root, table, snapshot), keys)
     rows = checked.where(F.col("problem").isNull()).drop("problem")
     quarantine = checked.where(F.col("problem").isNotNull())
     return rows, quarantine

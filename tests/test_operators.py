@@ -166,8 +166,8 @@ def test_scd_load_versions_overwrites_and_audits(spark):
 def test_scd_load_rejects_repeated_batch_key(spark):
     empty = spark.createDataFrame([], "sk long, k long, validity_start timestamp_ntz, "
                                       "validity_end timestamp_ntz, a string, name string")
-    with pytest.raises(Exception, match="batch repeats"):
-        _load(spark, empty, [(1, "A", "x"), (1, "B", "y")], T1).dimension.collect()
+    with pytest.raises(ValueError, match="batch repeats k 1"):
+        _load(spark, empty, [(1, "A", "x"), (1, "B", "y"), (2, "C", "z")], T1)
 
 
 def test_insert_if_absent_existing_row_wins(spark):
@@ -271,3 +271,10 @@ def test_repair_sets_implied_flags_and_is_idempotent(spark):
     from starloom.functions.flags import blank
     undescribed = F.col("hearing_impaired") & blank("hearing_impaired_details")
     assert once.where(undescribed).count() == 1 and flags.where(undescribed).count() == 0
+
+
+def test_read_quarantines_null_and_repeated_keys(spark):
+    from starloom.sources.snapshot import key_problem
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "visitor_id long, v string")
+    got = {r.v: (r.visitor_id, r.problem) for r in key_problem(df, ("visitor_id",)).collect()}
+    assert got == {"a": (1, None), "b": (2, "repeated key"), "c": (2, "repeated key"), "d": (None, "null key")}
