@@ -67,6 +67,27 @@ def owa_sum(tenths: list[Column], weights: tuple[int, ...] | None = None) -> Col
     return F.aggregate(products, F.lit(0).cast("long"), lambda acc, x: acc + x)
 
 
+def owa_sum_by_levels(tenths: list[Column], levels: tuple[int, ...]) -> Column:
+    """The same weighted sum without sorting, for scores that only take values in ``levels`` (and 0).
+
+    With weights i**n - (i-1)**n the best c scores together weigh c**n, so the sum equals the sum over
+    the ascending positive levels v_j of (v_j - v_(j-1)) * c_j**n, where c_j counts the scores of at least
+    v_j. Every score is referenced once per level; inside one projection Spark computes it once, and the
+    expression stays in generated code.
+    """
+    n = len(tenths)
+    total, previous = F.lit(0).cast("long"), 0
+    for level in sorted(set(levels) - {0}):
+        count = sum((F.when(t >= F.lit(level), F.lit(1)).otherwise(F.lit(0)) for t in tenths), F.lit(0))
+        total = total + F.lit(level - previous) * F.pow(count, F.lit(n)).cast("long")
+        previous = level
+    return total
+
+
+# Every score a field can take, in tenths: edit-distance scores and the phonetic score's 10.
+SCORE_LEVELS = tuple(sorted(set(EDIT_DISTANCE_TENTHS) | {10}))
+
+
 def owa_score(tenths: list[Column]) -> Column:
     """The ordered weighted average as a double in [0, 1]."""
     n = len(tenths)

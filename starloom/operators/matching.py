@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.similarity import (
-    MATCH_THRESHOLD, edit_tenths, owa_matches, owa_score, phonetic_tenths)
+    MATCH_THRESHOLD, OWA_DENOMINATOR, SCORE_LEVELS, edit_tenths, owa_sum_by_levels, phonetic_tenths)
 from starloom.operators.keys import best_target, number_rows
 
 # Rows per bucket when pairing neighbours; any size of at least window - 1 gives the same pairs.
@@ -22,6 +22,7 @@ PAIR_BUCKET_ROWS = 4096
 MATCH_FIELDS = ("firstname", "surname", "birthdate", "email_address", "zipcode", "street_name")
 # Fields scored by edit distance, with how each is turned into text.
 EDIT_FIELDS = ("surname", "birthdate", "email_address", "zipcode", "street_name")
+OWA_FIELDS_COUNT = 1 + len(EDIT_FIELDS)
 
 
 def visitor_order() -> list[Column]:
@@ -93,13 +94,25 @@ def field_tenths() -> list[Column]:
 
 def owa_scores(pairs: DataFrame) -> DataFrame:
     """Add ``owa_score``: the ordered weighted average of the six field scores."""
-    return pairs.withColumn("owa_score", owa_score(field_tenths()))
+    total = owa_sum_by_levels(field_tenths(), SCORE_LEVELS)
+    return pairs.withColumn("owa_score", total.cast("double") / F.lit(float(OWA_DENOMINATOR)))
 
 
 def match_pairs(pairs: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
-    """Keep pairs whose combined score is strictly above ``threshold``, with ``owa_score``."""
-    tenths = field_tenths()
-    return pairs.where(owa_matches(tenths, threshold)).withColumn("owa_score", owa_score(tenths))
+    """Keep pairs whose combined score is strictly above ``threshold``, with ``owa_score``.
+
+    The six field scores are computed once per pair as columns. The combined score is then produced by
+    a one-element explode: Catalyst cannot push the threshold filter below a generator whose output it
+    tests, so it cannot inline the scores into the filter (where they would be recomputed per use, as
+    filters get no common-subexpression elimination). Everything stays in generated code.
+    """
+    tenths = [f"_t{i}" for i in range(OWA_FIELDS_COUNT)]
+    scored = pairs.select("*", *[t.alias(n) for t, n in zip(field_tenths(), tenths)])
+    total = owa_sum_by_levels([F.col(n) for n in tenths], SCORE_LEVELS)
+    limit = F.lit(threshold * OWA_DENOMINATOR)
+    kept = scored.select("*", F.explode(F.array(total)).alias("_owa")).where(F.col("_owa") > limit)
+    return (kept.withColumn("owa_score", F.col("_owa").cast("double") / F.lit(float(OWA_DENOMINATOR)))
+            .drop("_owa", *tenths))
 
 
 def find_matches(visitors: DataFrame, window: int = 8, threshold: float = MATCH_THRESHOLD,
