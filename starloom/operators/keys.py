@@ -72,17 +72,18 @@ def assign_surrogates(new_rows: DataFrame, dim: DataFrame, key: str, order: list
 LONG_MAX = (1 << 63) - 1
 
 
-def offset_surrogates(batch: DataFrame, dim: DataFrame, sk: str, natural: str) -> DataFrame:
+def offset_surrogates(batch: DataFrame, dim: DataFrame, sk: str, natural: str,
+                      bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Give a batch with unique integer natural keys surrogate keys above every key in ``dim``.
 
     A row's key is the largest stored key plus its natural key's offset from the batch's smallest
     natural key, plus one. That needs two scalars and no shuffle: keys are distinct because natural keys
     are, larger than every stored key, and independent of partitioning. Gaps are allowed. When the
     natural keys span too wide a range for 64 bits, the batch is numbered densely in natural-key order
-    instead.
+    instead. ``bounds`` passes the batch's smallest and largest natural key when they are already known.
     """
     base = max_key(dim, sk)
-    low, high = batch.agg(F.min(natural), F.max(natural)).first()
+    low, high = bounds if bounds is not None else batch.agg(F.min(natural), F.max(natural)).first()
     if low is None:
         return batch.withColumn(sk, F.lit(None).cast("long"))
     if base + (int(high) - int(low)) + 1 > LONG_MAX:

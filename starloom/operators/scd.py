@@ -106,13 +106,14 @@ def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[
 
     The result is lazy; write it before using it twice.
     """
-    repeated = (batch.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                .select(key).limit(1).collect())
-    if repeated:
-        raise ValueError(f"batch repeats {key} {repeated[0][0]}")
+    # one partial aggregate over the batch keys finds a repeated key and the key range for the surrogates
+    per_key = batch.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    most, repeated, low, high = per_key.agg(F.max("_n"), F.max_by(key, "_n"), F.min(key), F.max(key)).first()
+    if most is not None and most > 1:
+        raise ValueError(f"batch repeats {key} {repeated}")
     cand = batch.withColumns({start: F.lit(load_ts).cast("timestamp_ntz"),
                               end: F.lit(None).cast("timestamp_ntz")})
-    cand = offset_surrogates(cand, dim, sk, key)
+    cand = offset_surrogates(cand, dim, sk, key, bounds=(low, high))
     stacked = (dim.select(*columns).withColumn("_new", F.lit(False))
                .unionByName(cand.select(*columns).withColumn("_new", F.lit(True))))
     ordered = _by_key(key, start)
