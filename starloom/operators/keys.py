@@ -132,6 +132,7 @@ def remap_keys(translation: DataFrame, old: str = "old_visitor_id", new: str = "
     ranks strictly above its loser; ``max_rounds`` guards against input that breaks that rule.
     """
     keys = list(by)
+    checkpoint_root(translation.sparkSession)
     current = translation.select(*keys, old, F.col(new).alias("_target")).checkpoint(eager=True)
     for _ in range(max_rounds):
         step = current.select(*keys, F.col(old).alias("_target"), F.col("_target").alias("_next"))
