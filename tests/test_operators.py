@@ -1,4 +1,7 @@
-"""Operators on small hand-built frames: NULLs, ties, boundaries and the laws the loads rely on."""
+"""Operators on small hand-built frames: NULLs, ties, boundaries and the laws the loads rely on.
+
+Every name, address, URL and date below is made up for these tests.
+"""
 
 from __future__ import annotations
 
