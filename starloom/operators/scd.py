@@ -117,7 +117,8 @@ def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[
     stacked = (dim.select(*columns).withColumn("_new", F.lit(False))
                .unionByName(cand.select(*columns).withColumn("_new", F.lit(True))))
     ordered = _by_key(key, start)
-    whole = Window.partitionBy(key)
+    # the same ordering as ``ordered`` with a frame over the whole key, so every window shares one sort
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     derived = {
         "_stored": F.max((~F.col("_new")).cast("int")).over(whole) == F.lit(1),
         "_drop": F.col("_new") & same_as_previous(tracked, key, start),
