@@ -281,3 +281,18 @@ def test_read_quarantines_null_and_repeated_keys(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "visitor_id long, v string")
     got = {r.v: (r.visitor_id, r.problem) for r in key_problem(df, ("visitor_id",)).collect()}
     assert got == {"a": (1, None), "b": (2, "repeated key"), "c": (2, "repeated key"), "d": (None, "null key")}
+
+
+def test_zip_city_rule(spark):
+    lookup = spark.createDataFrame([(9000, "Gent"), (9050, "Gent"), (1000, "Brussel")], "zipcode int, city string")
+    rows = spark.createDataFrame([
+        (1, 9000, "Gent"),        # a zip of the town
+        (2, 9050, "GENT"),        # case does not matter
+        (3, 1000, "Gent"),        # known town, zip of another town: flagged
+        (4, 1000, "Gent "),       # trailing space: unknown town, passes
+        (5, None, "Gent"),        # NULL zip passes
+        (6, 9000, None),          # NULL town passes
+        (7, 2000, "Antwerpen"),   # town not in the lookup passes
+    ], "visitor_id long, zipcode int, municipality string")
+    got = {(r.visitor_id, r.observed) for r in Q.check_zip_city(rows, lookup).collect()}
+    assert got == {(3, "1000 Gent")}
