@@ -91,6 +91,12 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, run.audits["dim_visitor"])
 
 
+def activity_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The six counts of each activity load."""
+    run, _ = _activity_dim(spark, root)
+    return reduce(DataFrame.unionByName, run.audits["dim_activity"])
+
+
 def assign_surrogates(spark: SparkSession, root: str) -> DataFrame:
     """Every visitor version with the surrogate key its load gave it."""
     return _visitor_dim(spark, root)[1].select("visitor_id", "validity_start", "visitor_sk")

@@ -86,3 +86,16 @@ def test_deduplicated_load_skips_losers(spark):
         assert stamped.join(losers, "visitor_id", "left_semi").count() == 0
     plain = dimensions.load_visitors(spark, root).count()
     assert run.warehouse.read("dim_visitor").count() < plain
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_activity_audit_adds_up(spark, folder):
+    root = data_dir(folder)
+    audits_by_load = {r.snapshot: r for r in dimensions.activity_load_audit(spark, root).collect()}
+    assert set(audits_by_load) == {1, 2}
+    one, two = audits_by_load[1], audits_by_load[2]
+    assert (one.rows_before, one.deleted, one.updated) == (0, 0, 0)
+    for a in (one, two):
+        assert a.after_insert == a.rows_before + a.inserted and a.final == a.after_insert - a.deleted
+    assert two.rows_before == one.final
+    assert two.final == dimensions.load_activities(spark, root).count()
