@@ -134,26 +134,31 @@ def visitors_who_moved(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_problems(dim: DataFrame, key: str, sk: str, name: str) -> DataFrame:
-    """Keys whose versions break the period rules: one row per key and problem."""
+    """Keys whose versions break the period rules: one row per key and problem.
+
+    Period checks share one shuffle and sort per key; repeated surrogate keys are found by a partial
+    aggregate on the surrogate and joined back.
+    """
     w = Window.partitionBy(key).orderBy("validity_start")
-    per_key = Window.partitionBy(key)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     checked = dim.select(
-        key, sk, "validity_start", "validity_end",
+        key, "validity_start", "validity_end",
         F.lead("validity_start").over(w).alias("_next"),
-        F.count_if(F.col("validity_end").isNull()).over(per_key).alias("_open"),
-        F.count(F.lit(1)).over(Window.partitionBy(key, "validity_start")).alias("_same_start"),
-        F.count(F.lit(1)).over(Window.partitionBy(sk)).alias("_same_sk"))
+        F.lag("validity_start").over(w).alias("_previous"),
+        F.count_if(F.col("validity_end").isNull()).over(whole).alias("_open"))
     problems = F.array(
         F.when(F.col("_open") == 0, F.lit("no open version")),
         F.when(F.col("_open") > 1, F.lit("several open versions")),
         F.when(F.col("_next").isNotNull() & ~F.col("validity_end").eqNullSafe(F.col("_next")),
                F.lit("period does not meet the next start")),
-        F.when(F.col("_same_start") > 1, F.lit("versions share a start")),
-        F.when(F.col("_same_sk") > 1, F.lit("surrogate repeats")),
+        F.when(F.col("_previous") == F.col("validity_start"), F.lit("versions share a start")),
         F.when(F.col("validity_end") <= F.col("validity_start"), F.lit("period ends before it starts")))
-    found = checked.select(F.col(key).alias("natural_id"), F.explode(problems).alias("problem"))
-    return found.where(F.col("problem").isNotNull()).distinct().select(
-        F.lit(name).alias("dimension"), "natural_id", "problem")
+    periods = checked.select(F.col(key).alias("natural_id"), F.explode(problems).alias("problem"))
+    repeated = dim.groupBy(sk).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(sk)
+    surrogates = dim.join(repeated, sk, "left_semi").select(
+        F.col(key).alias("natural_id"), F.lit("surrogate repeats").alias("problem"))
+    found = periods.where(F.col("problem").isNotNull()).unionByName(surrogates)
+    return found.distinct().select(F.lit(name).alias("dimension"), "natural_id", "problem")
 
 
 def dimension_history_violations(spark: SparkSession, root: str) -> DataFrame:

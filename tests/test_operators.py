@@ -296,3 +296,20 @@ def test_zip_city_rule(spark):
     ], "visitor_id long, zipcode int, municipality string")
     got = {(r.visitor_id, r.observed) for r in Q.check_zip_city(rows, lookup).collect()}
     assert got == {(3, "1000 Gent")}
+
+
+def test_history_problems_finds_each_break(spark):
+    from starloom.plans.dimensions import history_problems
+    rows = [
+        (1, 1, T1, T2), (2, 1, T2, None),          # clean
+        (3, 2, T1, None), (4, 2, T2, None),        # two open versions, first does not meet the next
+        (5, 3, T1, T3),                            # no open version
+        (6, 4, T1, T2), (7, 4, T1, None),          # versions share a start
+        (8, 5, T2, None), (8, 6, T1, None),        # surrogate 8 used twice
+    ]
+    dim = spark.createDataFrame(rows, "sk long, k long, validity_start timestamp_ntz, validity_end timestamp_ntz")
+    got = {(r.natural_id, r.problem) for r in history_problems(dim, "k", "sk", "d").collect()}
+    assert got == {(2, "several open versions"), (2, "period does not meet the next start"),
+                   (3, "no open version"), (4, "versions share a start"),
+                   (4, "period does not meet the next start"),
+                   (5, "surrogate repeats"), (6, "surrogate repeats")}
