@@ -99,9 +99,9 @@ def rules(text: str = "text") -> dict[str, Column]:
     }
 
 
-def plan_cascade(stats: DataFrame, named: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Order the rules by rejected documents per second of work, measured on a bounded sample."""
-    sample = stats.limit(sample_rows).cache()
+def plan_cascade(sample: DataFrame, named: Mapping[str, Column]) -> list[str]:
+    """Order the rules by rejected documents per second of work, measured on the rows of ``sample``."""
+    sample = sample.cache()
     try:
         rejected = sample.agg(*[F.avg(rule.cast("double")).alias(name) for name, rule in named.items()]).first()
         cost = {}
@@ -122,7 +122,10 @@ def judge(docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS) -
     """
     stats = text_statistics(docs, text)
     named = rules(text)
+    texts = docs.select(F.col(text).alias(text))
+    # take() reads no more files than it needs, unlike a limit inside a plan
+    sample = docs.sparkSession.createDataFrame(texts.take(sample_rows), texts.schema)
     rejected = F.lit(False)
-    for name in reversed(plan_cascade(stats, named, sample_rows)):
+    for name in reversed(plan_cascade(text_statistics(sample, text), named)):
         rejected = F.when(F.coalesce(named[name], F.lit(False)), F.lit(True)).otherwise(rejected)
     return stats.withColumn("base_failed", base_failed()).withColumn("kept", ~rejected).drop("words")

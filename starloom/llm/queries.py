@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import credentials, mixing, packing, quality, simhash
+from starloom.llm import credentials, html_text, mixing, packing, quality, simhash
 from starloom.llm.common import read_table, saved, words
 
 
@@ -60,3 +60,9 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     prints = simhash.near_duplicates(read_table(spark, root, "documents"))
     return prints.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = html_text.with_main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
