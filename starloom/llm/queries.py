@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import credentials, html_text, mixing, packing, quality, simhash
+from starloom.llm import credentials, hidden_markov, html_text, mixing, neighbours, packing, quality, simhash, toxicity
 from starloom.llm.common import read_table, saved, words
 
 
@@ -66,3 +66,33 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     pages = html_text.with_main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def fold(doc_id: str, folds: int) -> Column:
+    """The fold of a document, from the checksum of its id written as text; NULL ids are in fold 0."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; labels of fold 2 of 4 are never seen."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    index = toxicity.train(docs, read_table(spark, root, "labels").where(fold("doc_id", 4) != 2))
+    return toxicity.with_toxicity(docs, index).select(
+        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        "evidence")
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Likelihood of every document under a hidden Markov model that never saw fold 2 of 7."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    seen = docs.where(fold("doc_id", 7) != 2)
+    counts = saved(hidden_markov.word_counts(seen))
+    model = hidden_markov.train(seen, counts)
+    return hidden_markov.with_likelihoods(docs, counts, model).select(
+        "doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return neighbours.near_duplicate_vectors(read_table(spark, root, "embeddings"))
