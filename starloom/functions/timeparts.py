@@ -1,21 +1,21 @@
 """Zoneless epochs, calendar parts, interval ends and ages.
 
-Timestamps are ``timestamp_ntz``. Casting one to a zoned timestamp would shift it by the session time
-zone, so epochs are computed as a microsecond difference from a zoneless 1970-01-01 instead, and floored
-with ``pmod`` so that instants before 1970 round down (23:59:59.5 on 1969-12-31 is -1).
+Timestamps are ``timestamp_ntz``. Functions that measure the time between two timestamps shift them to the session's
+time zone first, where an hour may be missing or repeated. Epochs and ages are therefore put together from calendar
+parts, which zoneless timestamps give without a shift.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
-def _epoch_zero() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-_MICROS = 1_000_000
+def zoneless(moment: datetime) -> Column:
+    """A Python datetime as it reads on the clock, whatever the machine's and the session's time zones."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def as_instant(c: str | Column) -> Column:
@@ -27,10 +27,14 @@ def as_instant(c: str | Column) -> Column:
 def epoch_seconds(c: str | Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00, floored; NULL stays NULL."""
     ts = as_instant(c)
-    micros = F.timestamp_diff("MICROSECOND", _epoch_zero(), ts)
-    secs = F.timestamp_diff("SECOND", _epoch_zero(), ts)
-    # whole-unit differences truncate toward zero; step back one second for a fraction before 1970
-    return F.when(micros < secs * F.lit(_MICROS), secs - F.lit(1)).otherwise(secs)
+    days = F.date_diff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def epoch_to_instant(epoch: str | Column) -> Column:
+    """The zoneless timestamp of an epoch second."""
+    epoch = F.col(epoch) if isinstance(epoch, str) else epoch
+    return interval_end(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), epoch)
 
 
 def epoch_to_date(epoch: str | Column) -> Column:
@@ -94,7 +98,14 @@ def opening_intervals(df: DataFrame, start: str = "start_time",
 
 def total_months(since: str | Column, at: str | Column) -> Column:
     """Whole calendar months from ``since`` to ``at``; a month counts once day and time are reached."""
-    return F.timestamp_diff("MONTH", as_instant(since), as_instant(at)).cast("int")
+    since, at = as_instant(since), as_instant(at)
+    clock = lambda ts: ts - ts.cast("date").cast("timestamp_ntz")
+    first, last = since.cast("date"), at.cast("date")
+    # a last day that is not complete does not count
+    last = (F.when((last > first) & (clock(at) < clock(since)), F.date_sub(last, 1))
+            .when((last < first) & (clock(at) > clock(since)), F.date_add(last, 1)).otherwise(last))
+    days = lambda day: (F.year(day) * 12 + F.month(day)) * 32 + F.dayofmonth(day)
+    return ((days(last) - days(first)) / 32).cast("int")
 
 
 def age_in_months(df: DataFrame, since: str, at: str, total: bool = False,

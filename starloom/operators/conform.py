@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.timeparts import zoneless
+
 
 def denormalize_visitor(visitor: DataFrame, address: DataFrame, on: tuple[str, ...] = ()) -> DataFrame:
     """Inner join of visitors to their address; a visitor without a known address is dropped.
@@ -36,7 +38,7 @@ def denormalize_activity(activity: DataFrame, satellites: list[DataFrame],
 def stamp_batch(df: DataFrame, renames: dict[str, str], load_ts: datetime,
                 start: str = "validity_start") -> DataFrame:
     """Rename columns to warehouse names and give every row of the batch the same validity start."""
-    return df.withColumnsRenamed(renames).withColumn(start, F.lit(load_ts).cast("timestamp_ntz"))
+    return df.withColumnsRenamed(renames).withColumn(start, zoneless(load_ts))
 
 
 def flatten_snowflake(root: DataFrame, links: list[tuple[DataFrame, list[str], dict[str, str]]]) -> DataFrame:

@@ -78,17 +78,15 @@ def offset_surrogates(batch: DataFrame, dim: DataFrame, sk: str, natural: str,
 
     A row's key is the largest stored key plus its natural key's offset from the batch's smallest
     natural key, plus one. That needs two scalars and no shuffle: keys are distinct because natural keys
-    are, larger than every stored key, and independent of partitioning. Gaps are allowed. When the
-    natural keys span too wide a range for 64 bits, the batch is numbered densely in natural-key order
-    instead. ``bounds`` passes the batch's smallest and largest natural key when they are already known.
+    are, larger than every stored key, and independent of partitioning. Gaps are allowed. Keys beyond 64 bits
+    are refused with an OverflowError. ``bounds`` passes the batch's smallest and largest natural key when they are already known.
     """
     base = max_key(dim, sk)
     low, high = bounds if bounds is not None else batch.agg(F.min(natural), F.max(natural)).first()
     if low is None:
         return batch.withColumn(sk, F.lit(None).cast("long"))
     if base + (int(high) - int(low)) + 1 > LONG_MAX:
-        numbered = number_rows(batch, [natural], name="_n")
-        return numbered.withColumn(sk, F.col("_n") + F.lit(base)).drop("_n")
+        raise OverflowError(f"{natural} spans too wide a range for keys of 64 bits")
     return batch.withColumn(sk, F.col(natural).cast("long") - F.lit(int(low)) + F.lit(base + 1))
 
 

@@ -1,23 +1,10 @@
-"""Keyed inserts, first row per group, bridge replacement and size-checked broadcasts."""
+"""Keyed inserts, first row per group and bridge replacement."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that an explicit broadcast may ship to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it below ``limit`` rows.
-
-    Larger inputs are returned unmarked, and Spark plans a shuffled join (adaptive execution may still
-    switch to a broadcast once it has measured the actual size). The count reads at most limit + 1 rows.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
     """Keyed union in which the existing row wins; repeated keys among ``rows`` collapse to one."""

@@ -10,9 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.timeparts import zoneless
 from starloom.operators.keys import offset_surrogates
 
 START, END = "validity_start", "validity_end"
@@ -85,19 +86,26 @@ def exclude_covered(rows: DataFrame, dim: DataFrame, key: str, ts: str,
 
 @dataclass
 class LoadResult:
-    """A loaded dimension and the six audit counts of its load."""
+    """A loaded dimension, and the counts of its load, which are known once the dimension is written."""
 
     dimension: DataFrame
-    audit: DataFrame
+    counts: Observation
+
+    def audit(self) -> dict[str, int]:
+        """The six counts of the load. Waits for the dimension to be written."""
+        got = {k: int(v or 0) for k, v in self.counts.get.items()}
+        stacked = got["rows_before"] + got["inserted"]
+        return {"rows_before": got["rows_before"], "inserted": got["inserted"], "after_insert": stacked,
+                "deleted": got["deleted"], "final": stacked - got["deleted"], "updated": got["updated"]}
 
 
 def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[str], overwrite: list[str],
              load_ts: datetime, columns: list[str], start: str = START, end: str = END) -> LoadResult:
     """Load one batch into a dimension with versioned (SCD2) and overwritten (SCD1) columns.
 
-    * Every batch row is a candidate version starting at ``load_ts``; the batch must have unique keys and
-      ``load_ts`` must be later than every stored start. A repeated key is found by a partial aggregate
-      before any keyed window runs, and the load is refused with a ValueError.
+    * Every batch row is a candidate version starting at ``load_ts``. A load is refused with a ValueError when the
+      batch repeats a key, when a stored version starts later, or when a key already has a version of this load.
+      A load may therefore arrive in parts, but never after a later one.
     * ``overwrite`` columns take the batch value on every version of a key in the batch (SCD1).
     * A candidate equal in ``tracked`` to the key's newest stored version is dropped (SCD2).
     * Periods are closed at the next surviving start.
@@ -111,7 +119,13 @@ def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[
     most, repeated, low, high = per_key.agg(F.max("_n"), F.max_by(key, "_n"), F.min(key), F.max(key)).first()
     if most is not None and most > 1:
         raise ValueError(f"batch repeats {key} {repeated}")
-    cand = batch.withColumns({start: F.lit(load_ts).cast("timestamp_ntz"),
+    stamp = zoneless(load_ts)
+    later, same = dim.agg(F.count_if(F.col(start) > stamp), F.count_if(F.col(start) == stamp)).first()
+    if later:
+        raise ValueError(f"the dimension holds versions later than {load_ts}")
+    if same and dim.where(F.col(start) == stamp).join(batch.select(key), key, "left_semi").limit(1).count():
+        raise ValueError(f"part of the batch is already loaded for {load_ts}")
+    cand = batch.withColumns({start: stamp,
                               end: F.lit(None).cast("timestamp_ntz")})
     cand = offset_surrogates(cand, dim, sk, key, bounds=(low, high))
     stacked = (dim.select(*columns).withColumn("_new", F.lit(False))
@@ -129,14 +143,11 @@ def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[
     if overwrite:
         staged = staged.withColumns({c: F.when(F.col("_incoming").isNotNull(), F.col("_incoming")[c])
                                      .otherwise(F.col(c)) for c in overwrite})
+    counts = Observation()
+    staged = staged.observe(
+        counts, F.count_if(~F.col("_new")).alias("rows_before"), F.count_if(F.col("_new")).alias("inserted"),
+        F.count_if(F.col("_new") & F.col("_drop")).alias("deleted"),
+        F.count_if(F.col("_new") & F.col("_stored")).alias("updated"))
     kept = staged.where(~F.col("_drop"))
     dimension = kept.withColumn(end, F.lead(start).over(ordered)).select(*columns)
-    audit = staged.agg(
-        F.count_if(~F.col("_new")).alias("rows_before"),
-        F.count_if(F.col("_new")).alias("inserted"),
-        F.count_if(F.col("_new") & F.col("_drop")).alias("deleted"),
-        F.count_if(F.col("_new") & F.col("_stored")).alias("updated"),
-    ).select(
-        "rows_before", "inserted", (F.col("rows_before") + F.col("inserted")).alias("after_insert"),
-        "deleted", (F.col("rows_before") + F.col("inserted") - F.col("deleted")).alias("final"), "updated")
-    return LoadResult(dimension, audit)
+    return LoadResult(dimension, counts)

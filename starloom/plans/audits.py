@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from starloom.functions.flags import present, truthy
 from starloom.operators import quality as Q
 from starloom.plans.tourism import SNAPSHOTS, Sources
+from starloom.session import scratch_folder
 from starloom.sources.schemas import INDICATORS, PRESENCE_FIELDS
+from starloom.sources.storage import Warehouse
 
 VISITOR_KEEP = ["snapshot", "visitor_id"]
 ACTIVITY_KEEP = ["snapshot", "activity_id"]
@@ -123,14 +125,22 @@ def audit_activity_rows(spark: SparkSession, root: str) -> tuple[DataFrame, Data
     return audit(Sources(spark, root).activities(), Q.activity_rules(), ACTIVITY_KEEP, "activity")
 
 
-def audit_visitors(spark: SparkSession, root: str) -> DataFrame:
+def _reported(spark: SparkSession, name: str, audited: tuple[DataFrame, DataFrame], warehouse: Warehouse | None) -> DataFrame:
+    """Store an audit's findings and its counts per rule, zeros included; return the findings."""
+    warehouse = warehouse or Warehouse(spark, scratch_folder(spark, "audit"))
+    findings, counts = audited
+    warehouse.replace(f"{name}_violation_counts", counts)
+    return warehouse.replace(f"{name}_violations", findings)
+
+
+def audit_visitors(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every address violation of both snapshots with its rule."""
-    return audit_visitor_rows(spark, root)[0]
+    return _reported(spark, "visitor", audit_visitor_rows(spark, root), warehouse)
 
 
-def audit_activities(spark: SparkSession, root: str) -> DataFrame:
+def audit_activities(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every activity violation of both snapshots with its rule."""
-    return audit_activity_rows(spark, root)[0]
+    return _reported(spark, "activity", audit_activity_rows(spark, root), warehouse)
 
 
 def violation_counts(spark: SparkSession, root: str) -> DataFrame:

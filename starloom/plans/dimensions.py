@@ -88,13 +88,13 @@ def load_activities_repaired(spark: SparkSession, root: str) -> DataFrame:
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
     """The six counts of each visitor load."""
     run, _ = _visitor_dim(spark, root)
-    return reduce(DataFrame.unionByName, run.audits["dim_visitor"])
+    return run.load_audit("dim_visitor")
 
 
 def activity_load_audit(spark: SparkSession, root: str) -> DataFrame:
     """The six counts of each activity load."""
     run, _ = _activity_dim(spark, root)
-    return reduce(DataFrame.unionByName, run.audits["dim_activity"])
+    return run.load_audit("dim_activity")
 
 
 def assign_surrogates(spark: SparkSession, root: str) -> DataFrame:

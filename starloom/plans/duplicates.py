@@ -112,10 +112,11 @@ def exclude_merged_visitors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def skipped_visitors(spark: SparkSession, root: str) -> DataFrame:
-    """The report of visitors a deduplicated load skips."""
-    translation = survivor_tables(spark, root)[1]
-    rows = _visitors(spark, root).select("snapshot", "visitor_id")
-    return M.exclude_merged(rows, translation)[1]
+    """The visitors that each deduplicated load skipped, with the visitor they were merged into."""
+    run = StarRun.fresh(spark, root)
+    for s in (1, 2):
+        run.load_visitors(s, deduplicate=True)
+    return run.warehouse.read("skipped_visitors").select("snapshot", "visitor_id", "merged_into")
 
 
 def remap_visitor_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.timeparts import (
     epoch_seconds, epoch_to_date, instants_to_time_rows, opening_intervals as with_intervals, total_months)
-from starloom.operators.keys import current_version, lookup_surrogates
+from starloom.operators.keys import lookup_surrogates
 from starloom.operators.relational import first_per_key, insert_if_absent as keyed_insert
 from starloom.operators.scd import exclude_covered
 from starloom.plans.tourism import SNAPSHOTS, Sources, StarRun
@@ -42,10 +42,8 @@ def star_instants(spark: SparkSession, root: str) -> DataFrame:
     openings = with_intervals(src.all("activity_opening_hours"))
     roles = [
         _instants(src.visitors(), "birthdate"),
-        _instants(bookings, "booking_time"),
-        _instants(bookings, "booking_period_start"),
-        _instants(openings, "start_time"),
-        _instants(openings, "end_time"),
+        bookings.select(F.explode(F.array("booking_time", "booking_period_start")).alias("instant")),
+        openings.select(F.explode(F.array("start_time", "end_time")).alias("instant")),
     ]
     return reduce(DataFrame.unionByName, roles)
 
@@ -129,8 +127,7 @@ def lookup_current_surrogates(spark: SparkSession, root: str, snapshot: int = 2)
     run = StarRun.fresh(spark, root)
     for s in SNAPSHOTS:
         run.load_activities(s)
-    newest = current_version(run.warehouse.read("dim_activity"), "activity_id",
-                             ["address_zipcode", "activity_type"])
+    newest = run.newest("dim_activity", "activity_id", ["address_zipcode", "activity_type"])
     rows = Sources(spark, root).snapshot("reservation", snapshot).select(*BOOKING_COLUMNS)
     out = lookup_surrogates(rows, newest, "activity_id",
                             {"validity_start": "activity_validity_start", "address_zipcode": "zipcode_to",
@@ -151,8 +148,8 @@ def unlinked_reservations(spark: SparkSession, root: str, snapshot: int = 2) ->
     """Bookings that the fact load cannot link to a visitor, an activity or either."""
     run = _dimensions(spark, root)
     rows = Sources(spark, root).snapshot("reservation", snapshot).select(*BOOKING_COLUMNS)
-    visitors = run.warehouse.read("dim_visitor").select("visitor_id").distinct()
-    activities = run.warehouse.read("dim_activity").select("activity_id").distinct()
+    visitors = run.newest("dim_visitor", "visitor_id", []).select("visitor_id")
+    activities = run.newest("dim_activity", "activity_id", []).select("activity_id")
     flagged = (rows.join(visitors.withColumn("_v", F.lit(True)), "visitor_id", "left")
                .join(activities.withColumn("_a", F.lit(True)), "activity_id", "left"))
     missing = (F.when(F.col("_v").isNull() & F.col("_a").isNull(), F.lit("both"))
@@ -162,9 +159,11 @@ def unlinked_reservations(spark: SparkSession, root: str, snapshot: int = 2) ->
 
 
 def _fact_load(spark: SparkSession, root: str, cleaned: bool, remap: bool) -> tuple[StarRun, DataFrame]:
-    run = _dimensions(spark, root, cleaned=cleaned)
-    # the fact is replaced on every load, so only the last snapshot's load shapes the result
-    facts = run.load_reservations(SNAPSHOTS[-1], remap=remap)
+    run = StarRun.fresh(spark, root)
+    for s in SNAPSHOTS:
+        run.load_activities(s, repair=cleaned)
+        run.load_visitors(s, deduplicate=cleaned)
+        facts = run.load_reservations(s, remap=remap)
     return run, facts
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.timeparts import total_months
 from starloom.operators.conform import flatten_snowflake
-from starloom.operators.relational import broadcast_if_small, first_per_key
+from starloom.operators.relational import first_per_key
 from starloom.operators.scd import close_validity, drop_unchanged_versions, exclude_covered, flag_current
 
 KEY, START, END = "car_natural_key", "version_start", "version_end"
@@ -46,9 +46,9 @@ def booking_versions(bookings: DataFrame, cars: DataFrame, models: DataFrame, br
     """
     chain = flatten_snowflake(bookings, [
         (cars, ["carid"], {}),
-        (broadcast_if_small(models.withColumnRenamed("name", "model_name")), ["modelid"], {}),
-        (broadcast_if_small(brands), ["brandid"], {}),
-        (broadcast_if_small(classes.withColumnRenamed("name", "class_name")), ["classid"], {}),
+        (models.withColumnRenamed("name", "model_name"), ["modelid"], {}),
+        (brands, ["brandid"], {}),
+        (classes.withColumnRenamed("name", "class_name"), ["classid"], {}),
     ])
     rows = chain.select(
         F.col("carid").alias(KEY),

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.flags import present, truthy
-from starloom.functions.timeparts import epoch_seconds, instants_to_time_rows, opening_intervals
+from starloom.functions.timeparts import (
+    epoch_seconds, epoch_to_instant, instants_to_time_rows, opening_intervals, zoneless)
 from starloom.operators.conform import denormalize_activity, denormalize_visitor
 from starloom.operators.keys import assign_surrogates, current_version, lookup_surrogates, translate_keys
 from starloom.operators.matching import exclude_merged, final_targets, find_matches, survivors
 from starloom.operators.quality import repair_implications, repair_log
 from starloom.operators.relational import new_keys, replace_bridge_groups
-from starloom.operators.scd import LoadResult, scd_load
+from starloom.operators.scd import scd_load
 from starloom.session import scratch_folder
 from starloom.sources.schemas import (
     ACTIVITY_TRACKED, DIM_ACTIVITY, DIM_VISITOR, INDICATORS, PRESENCE_FIELDS, SATELLITES)
@@ -37,6 +38,10 @@ ADDRESS_RENAMES = {"zipcode": "address_zipcode", "housenumber": "address_housenu
                    "municipality": "address_municipality", "street_name": "address_street_name"}
 
 
+LOAD_AUDIT = ("table_name string, snapshot int, rows_before long, inserted long, after_insert long, deleted long, "
+              "final long, updated long")
+
+
 class Sources:
     """Source tables under one folder, with declared schemas enforced on every scan."""
 
@@ -96,17 +101,12 @@ class StarRun:
     spark: SparkSession
     sources: Sources
     warehouse: Warehouse
-    audits: dict[str, list[DataFrame]] = field(default_factory=dict)
-    reports: dict[str, list[DataFrame]] = field(default_factory=dict)
     load_times: dict[int, datetime] = field(default_factory=lambda: dict(LOAD_TIMES))
 
     @classmethod
     def fresh(cls, spark: SparkSession, root: str) -> "StarRun":
         return cls(spark, Sources(spark, root), Warehouse(spark, scratch_folder(spark, "warehouse")))
 
-    def _note(self, kind: dict, name: str, df: DataFrame) -> None:
-        kind.setdefault(name, []).append(df)
-
     # --- time dimension ----------------------------------------------------------------------
 
     def add_instants(self, instants: DataFrame) -> None:
@@ -118,24 +118,35 @@ class StarRun:
     # --- dimensions --------------------------------------------------------------------------
 
     def _load(self, table: str, batch: DataFrame, key: str, sk: str, tracked: list[str],
-              overwrite: list[str], snapshot: int, schema) -> LoadResult:
+              overwrite: list[str], snapshot: int, schema) -> DataFrame:
         dim = self.warehouse.read(table, schema)
         columns = [f.name for f in schema.fields]
         result = scd_load(dim, batch, key, sk, tracked, overwrite, self.load_times[snapshot], columns)
         written = self.warehouse.replace(table, result.dimension)
-        audit = result.audit.select(F.lit(snapshot).alias("snapshot"), "*")
-        self._note(self.audits, table, audit)
-        return LoadResult(written, audit)
+        counts = [(table, snapshot, *result.audit().values())]
+        self.warehouse.append("load_audit", self.spark.createDataFrame(counts, LOAD_AUDIT))
+        return written
+
+    def load_audit(self, table: str) -> DataFrame:
+        """The stored counts of every load of a dimension."""
+        return self.warehouse.read("load_audit").where(F.col("table_name") == table).drop("table_name")
 
-    def loaded(self, table: str, snapshot: int) -> bool:
-        """Whether the dimension already holds versions stamped with this snapshot's load time."""
+    def not_loaded(self, table: str, snapshot: int, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose key has no version of this snapshot's load yet."""
         if not self.warehouse.exists(table):
-            return False
-        stamp = F.lit(self.load_times[snapshot]).cast("timestamp_ntz")
-        return self.warehouse.read(table).where(F.col("validity_start") == stamp).limit(1).count() > 0
+            return rows
+        seen = self.warehouse.read(table).where(F.col("validity_start") == zoneless(self.load_times[snapshot]))
+        return rows.join(seen.select(key), key, "left_anti")
+
+    def _keep(self, table: str, rows: DataFrame, snapshot: int) -> DataFrame:
+        """Store a snapshot's rows beside those of other snapshots, in place of its own; return its rows."""
+        rows = rows.withColumn("snapshot", F.lit(snapshot))
+        if self.warehouse.exists(table):
+            rows = self.warehouse.read(table).where(F.col("snapshot") != snapshot).unionByName(rows)
+        return self.warehouse.replace(table, rows).where(F.col("snapshot") == snapshot)
 
     def load_visitors(self, snapshot: int, deduplicate: bool = False, window: int = 8,
-                      rows: DataFrame | None = None) -> LoadResult:
+                      rows: DataFrame | None = None) -> DataFrame:
         """Hybrid SCD load of one snapshot's visitors; with ``deduplicate``, losers of a match are skipped.
 
         ``rows`` are the snapshot's visitor rows when they arrive from elsewhere than the source folder,
@@ -149,26 +160,26 @@ class StarRun:
             # the matches are written first and the survivors chosen from the written table, so the
             # pairs are scored once
             matches = find_matches(joined, window=window, group=None)
-            matches = self.warehouse.replace("duplicates", matches.withColumn("snapshot", F.lit(snapshot)))
+            matches = self._keep("duplicates", matches, snapshot)
             reservations = self.sources.snapshot("reservation", snapshot)
             translation = survivors(matches.drop("snapshot"), reservations, group=None)
-            translation = self.warehouse.replace("translation_table",
-                                                 translation.withColumn("snapshot", F.lit(snapshot)))
-            joined, skipped = exclude_merged(joined, translation.drop("snapshot"), group=None)
-            self._note(self.reports, "skipped_visitors",
-                       skipped.select(F.lit(snapshot).alias("snapshot"), "visitor_id"))
-        batch = visitor_candidates(joined)
-        result = self._load("dim_visitor", batch, "visitor_id", "visitor_sk", VISITOR_TRACKED,
-                            VISITOR_OVERWRITTEN, snapshot, DIM_VISITOR)
+            translation = self._keep("translation_table", translation, snapshot)
+            final = final_targets(translation.drop("snapshot"), group=None)
+            joined, _ = exclude_merged(joined, translation.drop("snapshot"), group=None)
+            self._keep("skipped_visitors", final.select(F.col("old_visitor_id").alias("visitor_id"),
+                                                        F.col("final_visitor_id").alias("merged_into")), snapshot)
+        # times first: if the load breaks off between the two writes, running it again adds what is missing
         self.add_instants(joined.select(F.col("birthdate").cast("timestamp_ntz").alias("instant")))
-        return result
+        batch = visitor_candidates(joined)
+        return self._load("dim_visitor", batch, "visitor_id", "visitor_sk", VISITOR_TRACKED,
+                          VISITOR_OVERWRITTEN, snapshot, DIM_VISITOR)
 
-    def load_activities(self, snapshot: int, repair: bool = False) -> LoadResult:
+    def load_activities(self, snapshot: int, repair: bool = False) -> DataFrame:
         """SCD2 load of one snapshot's activities; with ``repair``, implied indicators are set first."""
         flagged = activity_flags(self.sources.activities(snapshot, with_address=True))
         if repair:
             log = repair_log(flagged, ["activity_id"]).withColumn("snapshot", F.lit(snapshot))
-            self._note(self.reports, "repair_log", self.warehouse.append("repair_log", log))
+            self.warehouse.append("repair_log", log)
             flagged = repair_implications(flagged)
         return self._load("dim_activity", activity_candidates(flagged), "activity_id", "activity_sk",
                           ACTIVITY_TRACKED_NAMES, [], snapshot, DIM_ACTIVITY)
@@ -200,20 +211,39 @@ class StarRun:
     # --- reservation fact --------------------------------------------------------------------
 
     def reservation_rows(self, snapshot: int, remap: bool = False) -> DataFrame:
-        """Booking rows of a snapshot; with ``remap``, visitor ids of merged losers point at the survivor."""
+        """Booking rows of a snapshot; with ``remap``, visitor ids of merged losers point at the survivor.
+
+        A visitor merged in an earlier snapshot, and never loaded since, keeps that survivor, or the visitor whom
+        the survivor was itself merged into in this snapshot.
+        """
         rows = self.sources.snapshot("reservation", snapshot)
-        if remap and self.warehouse.exists("translation_table"):
-            translation = self.warehouse.read("translation_table").where(F.col("snapshot") == snapshot)
-            final = final_targets(translation.drop("snapshot"), group=None)
-            rows = translate_keys(rows, final, "visitor_id", "old_visitor_id", "final_visitor_id")
-        return rows
+        if not remap or not self.warehouse.exists("skipped_visitors"):
+            return rows
+        skipped = self.warehouse.read("skipped_visitors").where(F.col("snapshot") <= snapshot)
+        final = skipped.where(F.col("snapshot") == snapshot).drop("snapshot")
+        loaded = self.warehouse.read("dim_visitor").select("visitor_id")
+        earlier = (skipped.where(F.col("snapshot") < snapshot).join(loaded, "visitor_id", "left_anti")
+                   .join(final.select("visitor_id"), "visitor_id", "left_anti")
+                   .groupBy("visitor_id").agg(F.max_by("merged_into", "snapshot").alias("merged_into")))
+        now = final.select(F.col("visitor_id").alias("merged_into"), F.col("merged_into").alias("now"))
+        earlier = earlier.join(now, "merged_into", "left").select(
+            "visitor_id", F.coalesce("now", "merged_into").alias("merged_into"))
+        targets = final.unionByName(earlier).withColumnRenamed("visitor_id", "old_visitor_id")
+        return translate_keys(rows, targets, "visitor_id", "old_visitor_id", "merged_into")
+
+    def newest(self, table: str, key: str, carry: list[str], attributes: str = "newest") -> DataFrame:
+        """One version per key, written before it is joined.
+
+        Adaptive execution splits the partition of a hot key only when both sides of the join are plain shuffles,
+        not when one is an aggregate.
+        """
+        return self.warehouse.replace(f"{attributes}_{table}", current_version(
+            self.warehouse.read(table), key, carry, attributes=attributes))
 
     def fact_rows(self, rows: DataFrame, attributes: str = "newest") -> DataFrame:
         """Look up the activity and visitor versions of each booking and shape the fact row."""
-        activity = current_version(self.warehouse.read("dim_activity"), "activity_id",
-                                   ["activity_sk", "address_zipcode", "activity_type"], attributes=attributes)
-        visitor = current_version(self.warehouse.read("dim_visitor"), "visitor_id",
-                                  ["visitor_sk", "address_zipcode"], attributes=attributes)
+        activity = self.newest("dim_activity", "activity_id", ["activity_sk", "address_zipcode", "activity_type"], attributes)
+        visitor = self.newest("dim_visitor", "visitor_id", ["visitor_sk", "address_zipcode"], attributes)
         out = lookup_surrogates(rows, activity, "activity_id",
                                 {"activity_sk": "activity_sk", "address_zipcode": "zipcode_to",
                                  "activity_type": "activity_type"})
@@ -232,9 +262,9 @@ class StarRun:
             facts = self.warehouse.append("fact_reservation", facts)
         else:
             facts = self.warehouse.replace("fact_reservation", facts)
-        instants = rows.select(F.col("booking_time").alias("instant")).unionByName(
-            rows.select(F.col("booking_period_start").alias("instant")))
-        self.add_instants(instants)
+        # from the written fact, so the bookings are read once
+        times = facts.select(F.explode(F.array("booking_time_id", "booking_start_time_id")).alias("epoch"))
+        self.add_instants(times.select(epoch_to_instant("epoch").alias("instant")))
         return facts
 
 

@@ -1,10 +1,11 @@
 """Load the visitor dimension as snapshot extracts arrive in a folder.
 
 Visitor extract files land in a folder of their own (or match a file name pattern in a shared folder),
-each holding the rows of one or more snapshots with a ``snapshot`` column. A file stream picks them up; every micro-batch is handed to the same load that
-the batch jobs use, one snapshot at a time in snapshot order. A snapshot whose load time is already
-stamped in the dimension is skipped, so a micro-batch replayed after a failure adds nothing. The
-stream's progress lives in its checkpoint folder, so a restarted query continues with the files it has
+each holding the rows of one or more snapshots with a ``snapshot`` column. A file stream picks them up; every
+micro-batch is handed to the same load that the batch jobs use, one snapshot at a time in snapshot order. Visitors
+who already have a version of the snapshot are left out, so a snapshot may arrive in several files and a micro-batch
+replayed after a failure adds nothing. New visitors of a snapshot older than the last one loaded stop the stream with
+an error: they can't be put between stored versions. The stream's progress lives in its checkpoint folder, so a restarted query continues with the files it has
 not yet seen.
 """
 
@@ -53,9 +54,10 @@ def stream_visitor_loads(spark: SparkSession, arrivals: str, source_root: str, w
         # the distinct snapshot numbers of one micro-batch: a handful of values
         snapshots = [r.snapshot for r in batch.select("snapshot").distinct().orderBy("snapshot").collect()]
         for snapshot in snapshots:
-            if run.loaded("dim_visitor", snapshot):
-                continue
             rows = batch.where(F.col("snapshot") == F.lit(snapshot)).drop("snapshot")
+            rows = run.not_loaded("dim_visitor", snapshot, rows, "visitor_id")
+            if rows.isEmpty():
+                continue
             run.load_visitors(snapshot, deduplicate=deduplicate, rows=rows)
 
     writer = (arriving_rows(spark, arrivals, "visitor", pattern).writeStream.foreachBatch(load)
@@ -67,7 +69,7 @@ def stream_visitor_loads(spark: SparkSession, arrivals: str, source_root: str, w
 def load_visitors_streaming(spark: SparkSession, root: str) -> DataFrame:
     """The visitor dimension built by streaming the visitor extracts of ``root`` through the loads."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    query = stream_visitor_loads(spark, root, root, warehouse, scratch_folder(spark, "stream"),
-                                 pattern="visitor.parquet")
+    # the pattern finds the table both as one file and as a folder of part files
+    query = stream_visitor_loads(spark, f"{root}/visitor.parquet*", root, warehouse, scratch_folder(spark, "stream"))
     query.awaitTermination()
     return warehouse.read("dim_visitor").select(*DIM_VISITOR.fieldNames())

@@ -161,9 +161,7 @@ def test_scd_load_versions_overwrites_and_audits(spark):
     assert all(dim2[k].sk == sk for k, sk in first_keys.items())
     assert min(dim2[(2, T2)].sk, dim2[(4, T2)].sk) > max(first_keys.values())
     assert len({r.sk for r in dim2.values()}) == len(dim2)
-    audit = second.audit.first()
-    assert (audit.rows_before, audit.inserted, audit.after_insert, audit.deleted, audit.final,
-            audit.updated) == (3, 3, 6, 1, 5, 2)
+    assert second.audit() == {"rows_before": 3, "inserted": 3, "after_insert": 6, "deleted": 1, "final": 5, "updated": 2}
 
 
 def test_scd_load_rejects_repeated_batch_key(spark):
@@ -173,6 +171,18 @@ def test_scd_load_rejects_repeated_batch_key(spark):
         _load(spark, empty, [(1, "A", "x"), (1, "B", "y"), (2, "C", "z")], T1)
 
 
+def test_scd_load_refuses_older_and_repeated_loads(spark):
+    empty = spark.createDataFrame([], "sk long, k long, validity_start timestamp_ntz, "
+                                      "validity_end timestamp_ntz, a string, name string")
+    dim = _load(spark, empty, [(1, "A", "x")], T2).dimension.checkpoint()
+    with pytest.raises(ValueError, match="later than"):
+        _load(spark, dim, [(2, "B", "y")], T1)
+    with pytest.raises(ValueError, match="already loaded"):
+        _load(spark, dim, [(1, "B", "y")], T2)
+    rest = _load(spark, dim, [(2, "B", "y")], T2).dimension   # the rest of the same load
+    assert sorted(r.k for r in rest.collect()) == [1, 2]
+
+
 def test_insert_if_absent_existing_row_wins(spark):
     target = spark.createDataFrame([(1, "old")], "k long, v string")
     rows = spark.createDataFrame([(1, "new"), (2, "a"), (2, "a")], "k long, v string")

@@ -34,3 +34,25 @@ def test_snapshots_arriving_one_by_one_and_replayed(spark):
     stream_visitor_loads(spark, arrivals, root, warehouse, checkpoint).awaitTermination()
     streamed = warehouse.read("dim_visitor").select(*dimensions.load_visitors(spark, root).columns)
     assert _rows(streamed) == _rows(dimensions.load_visitors(spark, root))
+
+
+def test_snapshot_in_several_files_over_several_batches(spark):
+    root = data_dir("sf0.001")
+    arrivals = scratch_folder(spark, "arrivals")
+    visitors = spark.read.parquet(f"{root}/visitor.parquet")
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    checkpoint = scratch_folder(spark, "stream")
+    for snapshot in (1, 2):
+        for part in (0, 1):
+            rows = visitors.where((F.col("snapshot") == snapshot) & (F.col("visitor_id") % 2 == part))
+            rows.repartition(3).write.mode("append").parquet(arrivals)
+            stream_visitor_loads(spark, arrivals, root, warehouse, checkpoint).awaitTermination()
+    wanted = dimensions.load_visitors(spark, root).drop("visitor_sk")
+    assert _rows(warehouse.read("dim_visitor").select(*wanted.columns)) == _rows(wanted)
+
+
+def test_table_as_folder_of_part_files(spark):
+    root, copy = data_dir("sf0.001"), scratch_folder(spark, "tables")
+    for table in ("visitor", "address"):
+        spark.read.parquet(f"{root}/{table}.parquet").repartition(4).write.parquet(f"{copy}/{table}.parquet")
+    assert _rows(load_visitors_streaming(spark, copy)) == _rows(dimensions.load_visitors(spark, root))
