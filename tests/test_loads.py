@@ -76,7 +76,7 @@ def test_audits_store_their_counts(spark):
         found = audit(spark, root, warehouse).groupBy("snapshot", "rule").count().collect()
         counts = warehouse.read(f"{name}_violation_counts")
         stored = {(r.snapshot, r.rule): r[counts.columns[-1]] for r in counts.collect()}
-        assert 0 in stored.values() or name == "visitor"
+        assert len(stored) == {"visitor": 8, "activity": 24}[name]  # every rule and snapshot, violated or not
         assert {k: n for k, n in stored.items() if n} == {(r[0], r[1]): r[2] for r in found}
 
 
