@@ -12,21 +12,15 @@ from pyspark.sql import functions as F
 # Score in tenths for an edit distance of 0, 1, 2 and 3; larger distances and NULLs score 0.
 EDIT_DISTANCE_TENTHS = (10, 9, 4, 1)
 
-# Ordered weighted average weights, best score first, as integers over 6**6 = 46656.
-# Weight i of n = 6 is (i/n)**n - ((i-1)/n)**n, so the worst field carries two thirds of the weight.
+# The ordered weighted average of n = 6 scores gives the i-th best the weight (i/n)**n - ((i-1)/n)**n, so the
+# worst field carries two thirds of the weight. Sums are kept as integers over 6**6 = 46656.
 OWA_FIELDS = 6
-OWA_WEIGHTS = tuple(i ** OWA_FIELDS - (i - 1) ** OWA_FIELDS for i in range(1, OWA_FIELDS + 1))
 OWA_DENOMINATOR = 10 * OWA_FIELDS ** OWA_FIELDS  # tenths times 46656 = 466560
 
 # A pair matches when its combined score is strictly above this threshold.
 MATCH_THRESHOLD = 0.015
 
 
-def owa_weights(n: int) -> tuple[int, ...]:
-    """Integer weights of an n-field ordered weighted average, best first, over n**n."""
-    return tuple(i ** n - (i - 1) ** n for i in range(1, n + 1))
-
-
 def phonetic_tenths(a: str | Column, b: str | Column) -> Column:
     """10 when both texts have the same Soundex code, else 0; NULL on either side scores 0.
 
@@ -54,23 +48,10 @@ def edit_tenths(a: str | Column, b: str | Column) -> Column:
     return F.element_at(table, d + F.lit(2))
 
 
-def owa_sum(tenths: list[Column], weights: tuple[int, ...] | None = None) -> Column:
-    """Weighted sum of the scores sorted from best to worst, as an exact integer.
-
-    The sorted array is referenced once: Catalyst inlines this expression wherever a filter on it is
-    pushed down, and filters get no common-subexpression elimination, so indexing the sorted array
-    once per weight would recompute every score once per weight.
-    """
-    weights = weights or owa_weights(len(tenths))
-    ordered = F.sort_array(F.array(*tenths), asc=False)
-    products = F.zip_with(ordered, F.array(*[F.lit(w) for w in weights]), lambda s, w: s * w)
-    return F.aggregate(products, F.lit(0).cast("long"), lambda acc, x: acc + x)
-
-
 def owa_sum_by_levels(tenths: list[Column], levels: tuple[int, ...]) -> Column:
-    """The same weighted sum without sorting, for scores that only take values in ``levels`` (and 0).
+    """Weighted sum of the scores from best to worst, as an exact integer, for scores in ``levels`` (and 0).
 
-    With weights i**n - (i-1)**n the best c scores together weigh c**n, so the sum equals the sum over
+    No sort is needed: with weights i**n - (i-1)**n the best c scores together weigh c**n, so the sum equals that over
     the ascending positive levels v_j of (v_j - v_(j-1)) * c_j**n, where c_j counts the scores of at least
     v_j. Every score is referenced once per level; inside one projection Spark computes it once, and the
     expression stays in generated code.
@@ -86,15 +67,3 @@ def owa_sum_by_levels(tenths: list[Column], levels: tuple[int, ...]) -> Column:
 
 # Every score a field can take, in tenths: edit-distance scores and the phonetic score's 10.
 SCORE_LEVELS = tuple(sorted(set(EDIT_DISTANCE_TENTHS) | {10}))
-
-
-def owa_score(tenths: list[Column]) -> Column:
-    """The ordered weighted average as a double in [0, 1]."""
-    n = len(tenths)
-    return owa_sum(tenths).cast("double") / F.lit(float(10 * n ** n))
-
-
-def owa_matches(tenths: list[Column], threshold: float = MATCH_THRESHOLD) -> Column:
-    """Whether the combined score is strictly above the threshold, tested on the exact integer sum."""
-    n = len(tenths)
-    return owa_sum(tenths) > F.lit(threshold * 10 * n ** n)

@@ -106,10 +106,3 @@ def total_months(since: str | Column, at: str | Column) -> Column:
             .when((last < first) & (clock(at) > clock(since)), F.date_add(last, 1)).otherwise(last))
     days = lambda day: (F.year(day) * 12 + F.month(day)) * 32 + F.dayofmonth(day)
     return ((days(last) - days(first)) / 32).cast("int")
-
-
-def age_in_months(df: DataFrame, since: str, at: str, total: bool = False,
-                  name: str = "age_in_months") -> DataFrame:
-    """Age between two instants in months: the month part (0-11) by default, or all months."""
-    months = total_months(since, at)
-    return df.withColumn(name, months if total else months % F.lit(12))

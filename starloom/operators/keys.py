@@ -47,12 +47,6 @@ def number_rows(df: DataFrame, order: list[str | Column], group: str | None = No
         .drop("_part", "_local", "_offset", "_first")
 
 
-def global_position(df: DataFrame, order: list[str | Column], group: str | None = None,
-                    name: str = "position") -> DataFrame:
-    """Number all rows from 1 in one global order, per group if given."""
-    return number_rows(df, order, group, name)
-
-
 def max_key(dim: DataFrame, key: str) -> int:
     """The largest surrogate key in a dimension, 0 when it is empty (a single scalar to the driver)."""
     value = dim.agg(F.max(key)).first()[0]

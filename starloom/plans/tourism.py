@@ -268,19 +268,17 @@ class StarRun:
         return facts
 
 
-def build_star(spark: SparkSession, root: str, cleaned: bool = True) -> StarRun:
-    """Load both snapshots into a fresh warehouse.
+def load_star(run: StarRun, cleaned: bool = True) -> None:
+    """Load both snapshots into the six star tables.
 
     ``cleaned`` repairs activity indicators, skips duplicate visitors and credits their bookings to the
     surviving visitor; otherwise the plain loads run.
     """
-    run = StarRun.fresh(spark, root)
     for s in SNAPSHOTS:
         run.load_activities(s, repair=cleaned)
         run.load_opening_hours(s)
         run.load_visitors(s, deduplicate=cleaned)
         run.load_reservations(s, remap=cleaned)
-    return run
 
 
 def load_dimension(spark: SparkSession, root: str, which: str, cleaned: bool = False) -> StarRun:

@@ -73,22 +73,9 @@ INDICATORS = (
     "food_allergy", "allergy", "motoric_accessibility",
 )
 
-# The seven free-text details columns and the indicator each one describes.
-DETAILS = (
-    ("allergy", "allergy_details"),
-    ("deaf", "deaf_details"),
-    ("hearing_impaired", "hearing_impaired_details"),
-    ("autism", "autism_details"),
-    ("mental_disability", "mental_disability_details"),
-    ("blind", "blind_details"),
-    ("visually_impaired", "visually_impaired_details"),
-)
-
 # Contact fields that become has_* presence flags.
 PRESENCE_FIELDS = ("website", "phonenumber", "accessibility_info_url", "email_address")
 
-ADDRESS_FIELDS = ("zipcode", "housenumber", "municipality", "street_name")
-
 DIM_TIME = _schema(("epoch", L), ("year", I), ("month", I), ("day", I), ("hour", I), ("minute", I),
                    ("second", I))
 

@@ -157,3 +157,32 @@ def test_remap_reaches_final_survivors(spark, case):
     assert set(final) == losers
     for (snap, _), target in final.items():
         assert (snap, target) not in losers
+
+
+def test_matches_are_ranked_by_score_and_by_ids(spark, case):
+    root, expected = case
+    totals = {k: v[3] for k, v in expected.items() if v[3] >= 6999}
+    got = {(r.snapshot, r.visitor_id_1, r.visitor_id_2): (r.score_rank, r.id_rank)
+           for r in duplicates.order_matches(spark, root).collect()}
+    wanted = {}
+    for snapshot in {k[0] for k in totals}:
+        keys = sorted(k for k in totals if k[0] == snapshot)
+        by_score = {k: i for i, k in enumerate(sorted(keys, key=lambda k: (totals[k], k)), 1)}
+        wanted |= {k: (by_score[k], i) for i, k in enumerate(keys, 1)}
+    assert got == wanted
+
+
+def test_last_bookings_decide_who_is_loaded(spark, case):
+    root, expected = case
+    last: dict = {}
+    for r in spark.read.parquet(f"{root}/reservation.parquet").select("snapshot", "visitor_id", "booking_time").collect():
+        if r.booking_time is not None:
+            last[r.snapshot, r.visitor_id] = max(r.booking_time, last.get((r.snapshot, r.visitor_id), r.booking_time))
+    pairs = {k: (last.get(k[:2]), last.get((k[0], k[2]))) for k, v in expected.items() if v[3] >= 6999}
+    assert pairs == {(r.snapshot, r.visitor_id_1, r.visitor_id_2): (r.last_booking_1, r.last_booking_2)
+                     for r in duplicates.latest_booking_per_pair(spark, root).collect()}
+    losers = {(s, b if one is not None and (two is None or one > two) else a) for (s, a, b), (one, two) in pairs.items()}
+    marked = duplicates.exclude_merged_visitors(spark, root).collect()
+    assert {(r.snapshot, r.visitor_id) for r in marked if r.skipped} == losers
+    loaded = {r.visitor_id for r in duplicates.load_visitors_deduplicated(spark, root).select("visitor_id").collect()}
+    assert loaded == {r.visitor_id for r in marked if not r.skipped}

@@ -33,10 +33,7 @@ T1, T2, T3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2024,
 ])
 def test_owa_sum(spark, scores, total):
     df = spark.createDataFrame([tuple(scores)], [f"s{i}" for i in range(6)])
-    row = df.select(S.owa_sum([F.col(f"s{i}") for i in range(6)]).alias("t"),
-                    S.owa_matches([F.col(f"s{i}") for i in range(6)]).alias("m")).first()
-    assert row.t == total
-    assert row.m == (total >= 6999)
+    assert df.select(S.owa_sum_by_levels([F.col(f"s{i}") for i in range(6)], S.SCORE_LEVELS)).first()[0] == total
 
 
 def test_edit_tenths_with_nulls_and_bound(spark):
