@@ -109,6 +109,7 @@ def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[
     * ``overwrite`` columns take the batch value on every version of a key in the batch (SCD1).
     * A candidate equal in ``tracked`` to the key's newest stored version is dropped (SCD2).
     * Periods are closed at the next surviving start.
+    * Without ``overwrite`` columns a closed version can't change, so closed versions are neither shuffled nor sorted.
     * Candidates get surrogate keys above every stored one, offset by natural key, so existing keys
       never change and the keys do not depend on partitioning; dropped candidates leave gaps.
 
@@ -128,8 +129,9 @@ def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[
     cand = batch.withColumns({start: stamp,
                               end: F.lit(None).cast("timestamp_ntz")})
     cand = offset_surrogates(cand, dim, sk, key, bounds=(low, high))
-    stacked = (dim.select(*columns).withColumn("_new", F.lit(False))
-               .unionByName(cand.select(*columns).withColumn("_new", F.lit(True))))
+    stored = dim.select(*columns).withColumn("_new", F.lit(False))
+    changeable = stored if overwrite else stored.where(F.col(end).isNull())
+    stacked = changeable.unionByName(cand.select(*columns).withColumn("_new", F.lit(True)))
     ordered = _by_key(key, start)
     # the same ordering as ``ordered`` with a frame over the whole key, so every window shares one sort
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -143,11 +145,14 @@ def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[
     if overwrite:
         staged = staged.withColumns({c: F.when(F.col("_incoming").isNotNull(), F.col("_incoming")[c])
                                      .otherwise(F.col(c)) for c in overwrite})
+    # a candidate is the last version of its key, so only a last version can be dropped
+    staged = staged.withColumn(end, F.lead(F.when(~F.col("_drop"), F.col(start))).over(ordered))
+    if not overwrite:
+        closed = stored.where(F.col(end).isNotNull())
+        staged = staged.unionByName(closed.withColumns({"_stored": F.lit(True), "_drop": F.lit(False)}))
     counts = Observation()
     staged = staged.observe(
         counts, F.count_if(~F.col("_new")).alias("rows_before"), F.count_if(F.col("_new")).alias("inserted"),
         F.count_if(F.col("_new") & F.col("_drop")).alias("deleted"),
         F.count_if(F.col("_new") & F.col("_stored")).alias("updated"))
-    kept = staged.where(~F.col("_drop"))
-    dimension = kept.withColumn(end, F.lead(start).over(ordered)).select(*columns)
-    return LoadResult(dimension, counts)
+    return LoadResult(staged.where(~F.col("_drop")).select(*columns), counts)

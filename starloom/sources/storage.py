@@ -3,7 +3,8 @@
 Parquet has no UPDATE, DELETE or MERGE, and a plan must never overwrite a path it is reading. Each
 replacement of a table therefore writes a new version folder ``<root>/<table>/v=<n>``; a version counts
 once Spark's committer has written its ``_SUCCESS`` marker, so a failed write leaves the previous
-version current. Appends add files to the current version. Old versions are left in place.
+version current. Appends add files to the current version. Old versions stay, so that frames read from them
+still work, until ``drop_replaced`` is called.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: list[tuple[str, str]] = []  # table and folder of each version this object wrote
 
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -64,6 +66,7 @@ class Warehouse:
         nxt = (versions[-1] + 1) if versions else 1
         path = f"{self._table_dir(name)}/v={nxt:06d}"
         df.write.mode("errorifexists").parquet(path)
+        self._written.append((name, path))
         return self.spark.read.parquet(path)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
@@ -74,6 +77,20 @@ class Warehouse:
         df.write.mode("append").parquet(path)
         return self.spark.read.parquet(path)
 
+    def drop_replaced(self) -> list[str]:
+        """Delete the versions that this object wrote and that are no longer current; return their folders.
+
+        Call it between loads, when no frame read from an older version is still needed. Versions written by other
+        runs are never touched.
+        """
+        current = {name: self.current_path(name) for name, _ in self._written}
+        replaced = [(name, path) for name, path in self._written if path != current[name]]
+        for _, path in replaced:
+            fs, p = _fs(self.spark, path)
+            fs.delete(p, True)
+        self._written = [version for version in self._written if version not in replaced]
+        return [path for _, path in replaced]
+
 
 def append_table(df: DataFrame, warehouse: Warehouse, target: str) -> DataFrame:
     """Add rows to ``target`` and keep the existing ones."""

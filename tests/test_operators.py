@@ -161,6 +161,19 @@ def test_scd_load_versions_overwrites_and_audits(spark):
     assert second.audit() == {"rows_before": 3, "inserted": 3, "after_insert": 6, "deleted": 1, "final": 5, "updated": 2}
 
 
+def test_scd_load_without_overwritten_columns_keeps_closed_versions(spark):
+    dim = spark.createDataFrame([], "sk long, k long, validity_start timestamp_ntz, validity_end timestamp_ntz, a string")
+    loads = [(T1, [(1, "A"), (2, "B"), (3, None)]), (T2, [(1, "B"), (2, "B"), (3, "C")]), (T3, [(1, "A"), (3, "C"), (4, "D")])]
+    for when, rows in loads:
+        result = scd_load(dim, spark.createDataFrame(rows, "k long, a string"), "k", "sk", ["a"], [], when, dim.columns)
+        dim = result.dimension.checkpoint()
+    assert sorted((r.k, r.validity_start, r.validity_end, r.a) for r in dim.collect()) == [
+        (1, T1, T2, "A"), (1, T2, T3, "B"), (1, T3, None, "A"), (2, T1, None, "B"), (3, T1, T2, None), (3, T2, None, "C"),
+        (4, T3, None, "D")]
+    assert dim.select("sk").distinct().count() == 7
+    assert result.audit() == {"rows_before": 5, "inserted": 3, "after_insert": 8, "deleted": 1, "final": 7, "updated": 2}
+
+
 def test_scd_load_rejects_repeated_batch_key(spark):
     empty = spark.createDataFrame([], "sk long, k long, validity_start timestamp_ntz, "
                                       "validity_end timestamp_ntz, a string, name string")

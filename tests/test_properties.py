@@ -41,8 +41,8 @@ def test_reloading_a_snapshot_adds_no_version(spark, folder):
     again = scd_load(first, batch, "visitor_id", "visitor_sk", VISITOR_TRACKED, VISITOR_OVERWRITTEN,
                      dt.datetime(2024, 2, 2), cols)
     assert sorted(map(tuple, again.dimension.collect())) == sorted(map(tuple, first.collect()))
-    audit = again.audit.first()
-    assert audit.deleted == audit.inserted == audit.updated and audit.final == audit.rows_before
+    audit = again.audit()
+    assert audit["deleted"] == audit["inserted"] == audit["updated"] and audit["final"] == audit["rows_before"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -79,8 +79,9 @@ def test_deduplicated_load_skips_losers(spark):
     run = StarRun.fresh(spark, root)
     for snapshot in (1, 2):
         run.load_visitors(snapshot, deduplicate=True)
-        losers = (run.warehouse.read("translation_table").select(F.col("old_visitor_id").alias("visitor_id"))
-                  .distinct())
+        losers = (run.warehouse.read("translation_table").where(F.col("snapshot") == snapshot)
+                  .select(F.col("old_visitor_id").alias("visitor_id")).distinct())
+        assert losers.count() > 0
         stamped = run.warehouse.read("dim_visitor").where(
             F.col("validity_start") == F.lit(run.load_times[snapshot]).cast("timestamp_ntz"))
         assert stamped.join(losers, "visitor_id", "left_semi").count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from starloom.session import scratch_folder
 from starloom.sources.schemas import STAR_TABLES
@@ -23,6 +24,21 @@ def test_append_replace_and_versions(spark):
     assert wh.current_path("dim_time") != first and wh.read("dim_time").count() == 1
 
 
+def test_only_replaced_versions_of_the_same_run_are_dropped(spark):
+    root = scratch_folder(spark, "storage")
+    rows = spark.createDataFrame([(1, 1970, 1, 1, 0, 0, 1)], STAR_TABLES["dim_time"])
+    Warehouse(spark, root).replace("dim_time", rows)
+    wh = Warehouse(spark, root)
+    earlier = wh.current_path("dim_time")
+    wh.replace("dim_time", rows)
+    middle = wh.current_path("dim_time")
+    wh.replace("dim_time", rows.union(rows))
+    assert wh.drop_replaced() == [middle] and wh.drop_replaced() == []
+    assert wh.read("dim_time").count() == 2 and spark.read.parquet(earlier).count() == 1
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(middle)
+
+
 def test_reset_empties_star_tables_and_keeps_matches(spark):
     wh = Warehouse(spark, scratch_folder(spark, "storage"))
     rows = spark.createDataFrame([(1, 1970, 1, 1, 0, 0, 1)], STAR_TABLES["dim_time"])
