@@ -3,11 +3,15 @@
 Equal vectors are merged first. The lists start from several random orders in which similar vectors lie close:
 each order is cut into chunks, and every vector keeps its best partners in its chunk. A descent round then brings
 together, at every vector, those that list it or are listed by it, compares them with each other and keeps the
-best. Links at or above the threshold form groups. A sample of vectors is compared with all others to audit the
-graph, and rounds go on while links between groups are missing.
+best. Links at or above the threshold form groups.
 
-Short lists saturate where many vectors are alike. There the lists are enlarged to the whole group: its members are
-compared with each other block by block, which also gives the number of links of each without writing out pairs.
+Short lists saturate where many vectors are alike. So every comparison also says which of its vectors hang together
+over links, in one row per vector: no link that was seen is lost, however many a vector has. The members of a group
+are at last compared with each other block by block, which gives the number of links of each without writing out pairs.
+
+The larger a label, the rarer two similar vectors share a chunk, and the more orders are drawn. A sample of vectors is
+compared with all others to audit the groups. Rounds with new orders go on until hardly any link between groups is
+missing; if that is never reached, the search fails instead of returning incomplete groups.
 """
 
 from __future__ import annotations
@@ -26,12 +30,15 @@ from starloom.llm.mixing import uniform
 LISTED = 10
 ORDERS = 4
 PLANES = 12
-CHUNK = 512
+CHUNK = 1024
 MEETING = 64
 BLOCK = 1024
-AUDITED = 256
+AUDITED = 4096
 RECALL = 0.98
-MAX_ROUNDS = 6
+#: Wanted chance that the orders of one round bring a pair at the threshold together.
+FOUND = 0.99
+MAX_ROUNDS = 20
+#: Partners have their cosine. Rows without one say that ``id`` reaches ``other`` over links.
 LISTS = "id long, other long, cosine double"
 
 
@@ -65,6 +72,36 @@ def _best(ids: np.ndarray, units: np.ndarray, most: int) -> pd.DataFrame:
                          "cosine": np.take_along_axis(cosines, best, axis=1).ravel()})
 
 
+def _reached(ids: np.ndarray, units: np.ndarray, threshold: float) -> pd.DataFrame:
+    """The smallest id that each row reaches over links among the rows; rows that reach none are left out."""
+    linked = units @ units.T >= threshold
+    np.fill_diagonal(linked, False)
+    some = np.flatnonzero(linked.any(axis=1))
+    linked, ids = linked[np.ix_(some, some)], ids[some]
+    order = np.argsort(ids, kind="stable")
+    linked, ids = linked[np.ix_(order, order)], ids[order]
+    first = np.arange(len(ids))
+    while len(ids):
+        least = np.minimum(first, np.where(linked, first, len(ids)).min(axis=1))
+        least = least[least]
+        if (least == first).all():
+            break
+        first = least
+    other = first != np.arange(len(ids))
+    return pd.DataFrame({"id": ids[other], "other": ids[first[other]], "cosine": np.nan})
+
+
+def orders_for(largest: int, threshold: float) -> int:
+    """Orders after which a pair at the threshold has shared a chunk with chance ``FOUND``, in a space of that size.
+
+    A random plane leaves both vectors on one side with a chance that depends on their angle, and a chunk is what
+    as many planes cut off as the space has halvings down to a chunk, and one more for the chunk's borders.
+    """
+    side = 1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi
+    together = side ** (1 + max(0.0, np.log2(max(1, largest) / CHUNK)))
+    return 1 if together >= FOUND else int(np.ceil(np.log(1 - FOUND) / np.log(1 - together)))
+
+
 def distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``copies`` (vec_id and key) and one row per different vector: key, id, space, unit and weight.
 
@@ -82,8 +119,8 @@ def distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return copies.select("vec_id", "key"), single
 
 
-def first_lists(single: DataFrame, orders: int = ORDERS) -> DataFrame:
-    """Best partners of each vector in chunks of several random orders."""
+def chunk_lists(single: DataFrame, threshold: float, seeds: range, planes: int = PLANES) -> DataFrame:
+    """Links of each vector in chunks of several random orders; best partners too in the first ``ORDERS`` orders."""
     parts = int(single.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def place(seed: int):
@@ -92,34 +129,40 @@ def first_lists(single: DataFrame, orders: int = ORDERS) -> DataFrame:
                 out = np.empty(len(batch))
                 sizes = batch.map(len).to_numpy()
                 for size in np.unique(sizes):
-                    planes = np.random.default_rng([seed, size]).normal(size=(size, PLANES))
-                    sides = _units(batch[sizes == size]) @ planes
-                    codes = (sides[:, :-1] > 0) @ (1 << np.arange(PLANES - 1, dtype=np.int64))
+                    normals = np.random.default_rng([seed, size]).normal(size=(size, planes))
+                    sides = _units(batch[sizes == size]) @ normals
+                    codes = (sides[:, :-1] > 0) @ (1 << np.arange(planes - 1, dtype=np.int64))
                     out[sizes == size] = codes + 1 / (1 + np.exp(-sides[:, -1]))
                 yield pd.Series(out)
         return F.pandas_udf(places, "double")
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in _whole_groups(batches, ["space", "chunk"]):
-            yield _best(group["id"].to_numpy(), _units(group["embedding"]), LISTED)
+    def compare(most: int):
+        def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for group in _whole_groups(batches, ["space", "chunk"]):
+                ids, units = group["id"].to_numpy(), _units(group["embedding"])
+                yield _reached(ids, units, threshold)
+                if most:
+                    yield _best(ids, units, most)
+        return compared
 
     found = None
-    for seed in range(orders):
+    for seed in seeds:
         ordered = single.select("id", "space", "embedding", place(seed)("embedding").alias("place"))
-        ordered = saved(ordered).repartitionByRange(parts, "space", "place", "id").sortWithinPartitions("space", "place", "id")
+        ordered = ordered.repartitionByRange(parts, "space", "place", "id").sortWithinPartitions("space", "place", "id")
         chunked = ordered.withColumn("chunk", F.floor((F.monotonically_increasing_id() % (1 << 33)) / CHUNK))
-        lists = chunked.select("id", "space", "chunk", "embedding").mapInPandas(compare, LISTS)
+        lists = chunked.select("id", "space", "chunk", "embedding").mapInPandas(compare(LISTED if seed < ORDERS else 0), LISTS)
         found = lists if found is None else found.union(lists)
-    return shortened(found)
+    return saved(found)
 
 
 def shortened(lists: DataFrame) -> DataFrame:
     """The best ``LISTED`` partners of each vector."""
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.col("cosine").desc(), "other"))
-    return saved(lists.distinct().withColumn("rank", rank).where(F.col("rank") <= LISTED).drop("rank"))
+    partners = lists.where("cosine IS NOT NULL").distinct()
+    return saved(partners.withColumn("rank", rank).where(F.col("rank") <= LISTED).drop("rank"))
 
 
-def descent(single: DataFrame, lists: DataFrame) -> DataFrame:
+def descent(single: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
     """One round: vectors that meet in a neighbour's list, or list the same neighbour, are compared."""
     both = lists.select(F.col("id").alias("at"), F.col("other").alias("id")).union(
         lists.select(F.col("other").alias("at"), "id")).distinct()
@@ -131,39 +174,56 @@ def descent(single: DataFrame, lists: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _whole_groups(batches, ["at", "table"]):
             if len(group) > 1:
-                yield _best(group["id"].to_numpy(), _units(group["embedding"]), 4)
+                ids, units = group["id"].to_numpy(), _units(group["embedding"])
+                yield _reached(ids, units, threshold)
+                yield _best(ids, units, 4)
 
-    return shortened(lists.union(meetings.select("at", "table", "id", "embedding").mapInPandas(compare, LISTS)))
+    return saved(meetings.select("at", "table", "id", "embedding").mapInPandas(compare, LISTS).distinct())
 
 
-def grouped(single: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
-    """``single`` with the group that each vector reaches over listed links at or above the threshold."""
-    reached = components(lists.where(F.col("cosine") >= threshold), "id", "other").withColumnRenamed("node", "id")
+def links_of(lists: DataFrame) -> DataFrame:
+    """The rows that say which vectors hang together."""
+    return lists.where("cosine IS NULL").select("id", "other")
+
+
+def grouped(single: DataFrame, links: DataFrame) -> DataFrame:
+    """``single`` with the group that each vector reaches over the links."""
+    reached = components(links, "id", "other").withColumnRenamed("node", "id")
     return saved(single.join(reached, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"))
 
 
 def recall(groups: DataFrame, threshold: float, audited: int = AUDITED, seed: int = 5) -> float:
-    """Share of the true links of a bounded sample of vectors whose ends are in one group."""
+    """Share of true links whose ends are in one group, from a bounded sample of vectors compared with all others.
+
+    The share is taken per vector and averaged twice: with equal weights, and with weights that let a group of any
+    size count once. The smaller average is returned, so that neither large nor small groups hide the others' gaps.
+    """
     part = audited / max(1, groups.count())
     sample = groups.where(uniform(F.col("id"), seed) < part).select("id", "space", "group", "embedding").toPandas()
     if not len(sample):
         return 1.0
-    spaces = {s: (g, _units(g["embedding"])) for s, g in sample.groupby("space")}
+    spaces = {s: (g["id"].to_numpy(), g["group"].to_numpy(), _units(g["embedding"])) for s, g in sample.groupby("space")}
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            true = joined = 0
             for space, rows in batch.groupby("space"):
-                if space in spaces:
-                    own, units = spaces[space]
-                    links = (_units(rows["embedding"]) @ units.T >= threshold) & (rows["id"].to_numpy()[:, None] != own["id"].to_numpy())
-                    true += links.sum()
-                    joined += (links & (rows["group"].to_numpy()[:, None] == own["group"].to_numpy())).sum()
-            yield pd.DataFrame({"true": [true], "joined": [joined]})
-
-    rows = groups.select("id", "space", "group", "embedding").mapInPandas(compare, "true long, joined long")
-    true, joined = rows.agg(F.sum("true"), F.sum("joined")).first()
-    return joined / true if true else 1.0
+                if space not in spaces:
+                    continue
+                ids, own, units = spaces[space]
+                true, joined = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+                for low in range(0, len(rows), BLOCK):
+                    some = rows.iloc[low:low + BLOCK]
+                    links = (_units(some["embedding"]) @ units.T >= threshold) & (some["id"].to_numpy()[:, None] != ids)
+                    true += links.sum(axis=0)
+                    joined += (links & (some["group"].to_numpy()[:, None] == own)).sum(axis=0)
+                linked = true > 0
+                yield pd.DataFrame({"id": ids[linked], "true": true[linked], "joined": joined[linked]})
+
+    rows = groups.select("id", "space", "group", "embedding").mapInPandas(compare, "id long, true long, joined long")
+    share, weight = F.col("joined") / F.col("true"), 1 / (F.col("true") + 1)
+    each, once = rows.groupBy("id").agg(F.sum("true").alias("true"), F.sum("joined").alias("joined")).agg(
+        F.avg(share), F.sum(share * weight) / F.sum(weight)).first()
+    return 1.0 if each is None else min(each, once)
 
 
 def links_within(groups: DataFrame, threshold: float) -> DataFrame:
@@ -187,6 +247,26 @@ def links_within(groups: DataFrame, threshold: float) -> DataFrame:
     return sorted_.mapInPandas(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
 
+def complete_groups(single: DataFrame, threshold: float) -> DataFrame:
+    """``single`` with the ``group`` of each vector, once the audit finds ``RECALL`` of the links inside groups."""
+    largest = single.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+    orders = max(ORDERS, orders_for(largest, threshold))
+    planes = max(PLANES, 2 + int(np.log2(max(1, largest / CHUNK))))
+    lists = links = None
+    for number in range(MAX_ROUNDS):
+        new = chunk_lists(single, threshold, range(number * orders, (number + 1) * orders), planes)
+        lists = shortened(new if lists is None else lists.union(new))
+        met = descent(single, lists, threshold)
+        lists = shortened(lists.union(met))
+        found = links_of(new).union(links_of(met))
+        groups = grouped(single, found if links is None else links.union(found))
+        reached = recall(groups, threshold)
+        if reached >= RECALL:
+            return groups
+        links = groups.where("id != group").select("id", F.col("group").alias("other"))
+    raise RuntimeError(f"only {reached:.1%} of the links were found in {MAX_ROUNDS} rounds; {RECALL:.0%} are wanted")
+
+
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding, label``.
 
@@ -196,13 +276,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     """
     copies, single = distinct_vectors(vectors)
     single = saved(single)
-    lists = first_lists(single)
-    groups = grouped(single, lists, threshold)
-    for _ in range(MAX_ROUNDS):
-        lists = descent(single, lists)
-        groups = grouped(single, lists, threshold)
-        if recall(groups, threshold) >= RECALL:
-            break
+    groups = complete_groups(single, threshold)
     links = links_within(groups, threshold)
     result = saved(groups.join(links, "id", "left").select(
         "key", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.col("group").alias("component_id")))

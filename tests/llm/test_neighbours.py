@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm import neighbours
 from tests.llm.test_simhash import plain_components
@@ -45,3 +47,37 @@ def test_groups_equal_brute_force(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert neighbours.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def pairs(n, rng):
+    """``n`` isolated pairs of vectors with a cosine of 0.95; ids 2i and 2i + 1 belong together."""
+    first, side = rng.normal(size=(n, 64)), rng.normal(size=(n, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    side -= (side * first).sum(axis=1, keepdims=True) * first
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    return np.stack((first, 0.95 * first + (1 - 0.95 ** 2) ** 0.5 * side), axis=1).reshape(-1, 64)
+
+
+def test_isolated_pairs_are_found_in_a_label_of_many_chunks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CHUNK", 16)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(pairs(4000, np.random.default_rng(1)))]
+    got = neighbours.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA).repartition(4)).toPandas()
+    assert (got.component_id == got.vec_id // 2 * 2).mean() >= 0.98
+
+
+def test_a_large_group_does_not_hide_missing_pairs(spark):
+    rng = np.random.default_rng(3)
+    dense = rng.normal(size=64) + rng.normal(size=(300, 64)) * 0.05
+    vectors = np.concatenate((pairs(50, rng), dense))
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    _, single = neighbours.distinct_vectors(spark.createDataFrame(rows, SCHEMA))
+    groups = single.withColumn("group", F.when(F.col("id") < 100, F.col("id")).otherwise(100))
+    assert neighbours.recall(groups, 0.93) < 0.1
+
+
+def test_incomplete_groups_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "recall", lambda *_: 0.5)
+    monkeypatch.setattr(neighbours, "MAX_ROUNDS", 1)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(pairs(5, np.random.default_rng(1)))]
+    with pytest.raises(RuntimeError):
+        neighbours.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA))
