@@ -5,7 +5,7 @@ Documents have ``doc_id``, ``text`` and ``source``; other columns, whatever thei
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import credentials, mixing, quality, simhash
@@ -25,14 +25,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id.
 
-    Rows with equal ids count as one document, of which the first stays; so do rows without an id.
+    Only texts decide what is a duplicate: different documents stay, also when they share an id or have none. Ids
+    come before missing ones.
     """
-    groups = simhash.near_duplicates(docs, shingle=SHINGLE_WORDS, max_bits=MAX_BITS)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"))
-    kept = rows.join(first, F.col("_id").eqNullSafe(F.col("_first")), "left_semi")
-    copy = F.row_number().over(Window.partitionBy("_id").orderBy("_id"))
-    return kept.withColumn("_copy", copy).where("_copy = 1").select("row.*")
+    text = F.col("text")
+    # equal keys mean equal ids and texts, so each group has one smallest key, and missing ids spread over all tasks
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), "text")
+    groups = simhash.near_duplicates(rows, "key", shingle=SHINGLE_WORDS, max_bits=MAX_BITS)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("key")).distinct()
+    kept = rows.select("row", "key").join(first, "key", "left_semi")
+    return kept.groupBy("key").agg(F.first("row").alias("row")).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -37,3 +37,10 @@ def test_stages_on_odd_and_empty_documents(spark, odd_docs, no_docs):
             assert stage(spark, docs, "").select(docs.columns).count() <= 2 * docs.count()
         stages.pack_sequences(spark, docs, "").count()
     assert LINE in [r["text"] for r in stages.drop_near_duplicates(spark, odd_docs, "").collect()]
+
+
+def test_different_documents_stay_whatever_their_ids(spark):
+    rows = [(None, PROSE[0]), (None, PROSE[1]), (None, PROSE[1]), (4, PROSE[2]), (4, PROSE[0] + " "), (4, PROSE[2])]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id long, text string, source string")
+    kept = [(r["doc_id"], r["text"]) for r in stages.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(None, PROSE[1]), (4, PROSE[2]), (4, PROSE[0] + " ")], key=str)
