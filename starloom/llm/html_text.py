@@ -29,8 +29,15 @@ sus también un una y ya
 """.split())
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+#: Elements that are left out with all they hold, and may lack their end tag.
+CONTAINER = re.compile(r"<(/?)(noscript|template|select|svg)\b[^>]*>", re.I)
+CONTAINERS = frozenset("head noscript template select svg".split())
+HEAD_ELEMENTS = frozenset("base basefont bgsound link meta noscript script style template title".split())
+#: Elements of running text, at which a container without an end tag is over.
+TEXT_ELEMENTS = frozenset("""article blockquote body center div dl h1 h2 h3 h4 h5 h6 header main ol p pre section table
+ul""".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small
 span strike strong sub sup time tt u var wbr br""".split())
@@ -56,12 +63,33 @@ def _outside(name: str, attributes: str, in_article: bool) -> bool:
     return not parts.isdisjoint(OUTSIDE_NAMES) or "header" in parts and not in_article and name != "h1"
 
 
+def _container_ends(page: str) -> dict[int, int]:
+    """Where each container that has an end tag ends, by its start."""
+    ends: dict[int, int] = {}
+    started: dict[str, list[int]] = {}
+    for tag in CONTAINER.finditer(page):
+        name = tag[2].lower()
+        starts = started.setdefault(name, [])
+        if tag[1]:
+            if starts:
+                ends[starts.pop()] = tag.end()
+        elif name == "svg" and tag[0].endswith("/>"):
+            ends[tag.start()] = tag.end()
+        else:
+            if name in ("select", "noscript"):  # these do not nest: the one before was never closed
+                starts.clear()
+            starts.append(tag.start())
+    return ends
+
+
 def blocks(page: str) -> list[tuple[str, float, bool]]:
     """Text, share of linked characters and whether it stands in an article, for each block in page order."""
     found: list[tuple[str, float, bool]] = []
     open_: list[tuple[str, bool]] = []  # element, whether it is outside the article's text
     parts: list[str] = []
     linked = hidden = articles = links = 0
+    ends = _container_ends(page)
+    container: int | None = None  # place in open_ of a head, or of a container without an end tag
 
     def close_block() -> None:
         nonlocal parts, linked
@@ -71,23 +99,52 @@ def blocks(page: str) -> list[tuple[str, float, bool]]:
         parts, linked = [], 0
 
     def leave(depth: int) -> None:
-        nonlocal hidden, articles, links
+        nonlocal hidden, articles, links, container
         for name, outside in open_[depth:]:
             hidden -= outside
             articles -= name in ("article", "main")
             links -= name == "a"
         del open_[depth:]
+        if container is not None and depth <= container:
+            container = None
+
+    def ends_container(name: str) -> bool:
+        if open_[container][0] == "head":
+            return name == "body" or open_[-1][0] in ("head", "title") and name not in HEAD_ELEMENTS
+        return name in TEXT_ELEMENTS
 
     at = 0
-    for tag in TOKEN.finditer(page):
+    while tag := TOKEN.search(page, at):
         text = page[at:tag.start()]
-        at = tag.end()
+        at = ends.get(tag.start(), tag.end())
+        if container is not None and open_[-1][0] == "head" and text.strip():
+            leave(container)  # text cannot stand in a head
         if text and not hidden:
             parts.append(text)
             linked += len(text) if links else 0
-        if tag[3] is None:
+        if tag[3] is None or tag.start() in ends:
             continue
         name = tag[3].lower()
+        if container is not None and not tag[2]:
+            if ends_container(name):
+                leave(container)
+            else:
+                if name not in EMPTY and not tag[4].endswith("/"):
+                    open_.append((name, False))
+                    articles += name in ("article", "main")
+                    links += name == "a"
+                continue
+        if container is not None or name in CONTAINERS:
+            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None) if tag[2] else None
+            if not tag[2]:
+                container = len(open_)
+                open_.append((name, True))
+                hidden += 1
+                continue
+            if depth is None or depth >= (len(open_) if container is None else container):
+                if depth is not None:
+                    leave(depth)
+                continue
         if name == "br":
             parts.append(" ")
         if name not in INLINE:
@@ -107,6 +164,8 @@ def blocks(page: str) -> list[tuple[str, float, bool]]:
         hidden += outside
         articles += name in ("article", "main")
         links += name == "a"
+    if container is not None and open_[-1][0] == "head" and page[at:].strip():
+        leave(container)
     if not hidden:
         parts.append(page[at:])
     close_block()

@@ -31,3 +31,13 @@ def test_broken_and_empty_pages(spark):
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
     assert sorted(r["text"] for r in with_main_text(pages).collect()) == ["", "", LONG]
     assert with_main_text(pages.limit(0)).count() == 0
+
+
+def test_missing_end_tags_do_not_cut_off_the_page():
+    assert main_text(f"<html><head><title>T</title><meta charset=utf-8><body><p>{LONG}</p>") == LONG
+    assert main_text(f"<head><title>T</title><noscript><img src=x></noscript><script>'<p>'</script><p>{LONG}") == LONG
+    assert main_text(f"<head><title>T</title>{LONG}") == LONG
+    for name in ("select", "svg", "noscript", "template"):
+        assert main_text(f"<body><div><{name}><b>inside</b></div>{LONG}</body>") == LONG
+        assert main_text(f"<body><{name}><b>inside</b><p>{LONG}</p><{name}>x</{name}></body>") == LONG
+        assert main_text(f"<p>{LONG} <{name}><p>inside</p></{name}>More.</p>") == f"{LONG} More."
