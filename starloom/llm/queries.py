@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import credentials, hidden_markov, html_text, mixing, neighbours, packing, quality, simhash, toxicity
+from starloom.llm import (
+    byte_bpe, credentials, divergence, hidden_markov, html_text, importance, mixing, neighbours, packing, quality, simhash,
+    toxicity)
 from starloom.llm.common import read_table, saved, words
 
 
@@ -96,3 +98,27 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 def vector_groups(spark: SparkSession, root: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return neighbours.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of every document by how much its words look like the benchmark's, and the tenth of them that is drawn."""
+    return importance.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to.
+
+    ``n_inside`` counts the tokens that begin inside a character.
+    """
+    path = vocabulary("byte_bpe_50k.tiktoken")
+    tokens = read_table(spark, root, "documents").select("doc_id", byte_bpe.encoded(F.col("text"), path).alias("tokens"))
+    tokens = tokens.select("doc_id", "tokens.*").withColumn("bytes", byte_bpe.decoded(F.col("ids"), path))
+    listed = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    repeated = F.size("starts") - F.size(F.array_distinct("starts"))
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
+                         F.sha2("bytes", 256).alias("decoded_sha256"), repeated.cast("long").alias("n_inside"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))
