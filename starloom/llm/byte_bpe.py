@@ -11,6 +11,7 @@ joined bytes are right again.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,9 +27,8 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{Whit
 #: Bytes that stand for themselves as characters; the others take the characters from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
-TOKENS = "ids array<int>, starts array<int>"
 #: How many pieces a worker remembers, and of what length at most; others are encoded again.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 SHORT = 64
 
 
@@ -38,25 +38,24 @@ def characters() -> dict[int, str]:
     return {b: chr(b) for b in PRINTABLE} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class Vocabulary(dict):
-    """Encoder and decoder of one file of ranks. As a dict it maps a piece of text to its ids, as 32-bit numbers."""
+def ranks(path: str) -> dict[bytes, int]:
+    """The ids of all tokens, by their bytes."""
+    with open(path, "rb") as file:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+
+
+class Encoder(dict):
+    """The ids of any text. As a dict it maps a piece of text to its ids, as 32-bit numbers."""
 
     def __init__(self, path: str):
         super().__init__()
-        with open(path, "rb") as file:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        tokens = ranks(path)
         self._shown = characters()
-        names = {token: self._show(token) for token in ranks}
-        halves = sorted((rank, ranks[token[:i]], ranks[token[i:]], token[:i], token[i:]) for token, rank in ranks.items()
-                        for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
-        self._model = BPE({names[token]: rank for token, rank in ranks.items()},
+        names = {token: self._show(token) for token in tokens}
+        halves = sorted((rank, tokens[token[:i]], tokens[token[i:]], token[:i], token[i:]) for token, rank in tokens.items()
+                        for i in range(1, len(token)) if token[:i] in tokens and token[i:] in tokens)
+        self._model = BPE({names[token]: rank for token, rank in tokens.items()},
                           [(names[a], names[b]) for *_, a, b in halves], ignore_merges=True)
-        self._tokens = [UNKNOWN] * (max(ranks.values()) + 2)
-        for token, rank in ranks.items():
-            self._tokens[rank] = token
-        continues = [[byte & 0xC0 == 0x80 for byte in token] for token in self._tokens]
-        self._begun = np.array([len(c) - sum(c) for c in continues])  # characters that begin in a token
-        self._inside = np.array([c[0] for c in continues])  # tokens that begin inside a character
 
     def _show(self, content: bytes) -> str:
         return "".join(map(self._shown.__getitem__, content))
@@ -67,42 +66,70 @@ class Vocabulary(dict):
             self[piece] = ids
         return ids
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, PIECES.findall(text))), dtype=np.int32)
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, PIECES.findall(text)))
 
-    def starts(self, ids: np.ndarray) -> np.ndarray:
-        """The character in which each token begins, counted from 0."""
-        begun = self._begun[ids]
-        return (np.cumsum(begun) - begun - self._inside[ids]).astype(np.int32)
+
+class Decoder:
+    """The bytes of ids, and the characters they belong to."""
+
+    def __init__(self, path: str):
+        tokens = ranks(path)
+        self._tokens = [UNKNOWN] * (max(tokens.values()) + 2)
+        for token, rank in tokens.items():
+            self._tokens[rank] = token
+        continues = [[byte & 0xC0 == 0x80 for byte in token] for token in self._tokens]
+        self._begun = np.array([len(c) - sum(c) for c in continues], dtype=np.int32)  # characters that begin in a token
+        self._inside = np.array([c[0] for c in continues])  # tokens that begin inside a character
+
+    def known(self, ids: np.ndarray) -> np.ndarray:
+        """The ids, with the last place of the table for every unknown one."""
+        return np.where((ids >= 0) & (ids < len(self._tokens)), ids, len(self._tokens) - 1)
 
     def decode(self, ids: np.ndarray) -> bytes:
-        known = np.where((ids >= 0) & (ids < len(self._tokens)), ids, len(self._tokens) - 1)
-        return b"".join(map(self._tokens.__getitem__, known.tolist()))
+        return b"".join(map(self._tokens.__getitem__, self.known(ids).tolist()))
+
+    def starts(self, ids: np.ndarray) -> np.ndarray:
+        ids = self.known(ids)
+        begun = self._begun[ids]
+        return np.cumsum(begun, dtype=np.int32) - begun - self._inside[ids]
 
 
 @lru_cache(maxsize=2)
-def vocabulary(path: str) -> Vocabulary:
+def encoder(path: str) -> Encoder:
     """One encoder per worker process and file."""
-    return Vocabulary(path)
+    return Encoder(path)
+
+
+@lru_cache(maxsize=2)
+def decoder(path: str) -> Decoder:
+    """One decoder per worker process and file."""
+    return Decoder(path)
 
 
 def encoded(text: Column, path: str) -> Column:
-    """``ids`` and ``starts`` of a text's tokens: their ids, and the characters in which they begin.
+    """The ids of a text's tokens, as an array.
 
     The whole text is encoded; names of special tokens are ordinary text. A NULL or empty text has no tokens. Rows
     don't depend on each other, so repeated rows get equal ids. ``path`` is read on the executors.
     """
 
     def encode(texts: pa.Array) -> pa.Array:
-        known = vocabulary(path)
+        known = encoder(path)
         ids = [known.encode(text.as_py() or "") for text in texts]
-        ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-        flat = np.concatenate([np.empty(0, np.int32), *ids])
-        starts = np.concatenate([np.empty(0, np.int32), *map(known.starts, ids)])
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, pa.array(flat)),
-                                           pa.ListArray.from_arrays(ends, pa.array(starts))], ["ids", "starts"])
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+
+    return F.arrow_udf(encode, "array<int>")(text)
 
-    return F.arrow_udf(encode, TOKENS)(text)
+
+def _each(rows: pa.Array) -> Iterator[np.ndarray | None]:
+    """The ids of each row, -1 for a missing one; None for a NULL row."""
+    flat = rows.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+    at = 0
+    for n in rows.value_lengths().to_pylist():
+        yield None if n is None else flat[at:at + n]
+        at += n or 0
 
 
 def decoded(ids: Column, path: str) -> Column:
@@ -113,16 +140,25 @@ def decoded(ids: Column, path: str) -> Column:
     """
 
     def decode(rows: pa.Array) -> pa.Array:
-        known = vocabulary(path)
-        flat = rows.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-        lengths = rows.value_lengths()
-        ends = np.cumsum(lengths.fill_null(0).to_numpy(zero_copy_only=False))
-        return pa.array([None if n is None else known.decode(flat[end - n:end]) for n, end in zip(lengths.to_pylist(), ends)],
-                        pa.binary())
+        known = decoder(path)
+        return pa.array([None if row is None else known.decode(row) for row in _each(rows)], pa.binary())
 
     return F.arrow_udf(decode, "binary")(ids)
 
 
+def starts(ids: Column, path: str) -> Column:
+    """The character of the text in which each token begins, counted from 0; NULL for a NULL array.
+
+    Tokens that share a split character begin in the same one.
+    """
+
+    def places(rows: pa.Array) -> pa.Array:
+        known = decoder(path)
+        return pa.array([None if row is None else known.starts(row) for row in _each(rows)], pa.list_(pa.int32()))
+
+    return F.arrow_udf(places, "array<int>")(ids)
+
+
 def readable(content: Column) -> Column:
     """Decoded bytes as a string, with a replacement character for each character that was cut."""
     return F.make_valid_utf8(content.cast("string"))

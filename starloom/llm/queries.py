@@ -106,17 +106,12 @@ def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Digests of every document's token ids and of the bytes that they decode to.
-
-    ``n_inside`` counts the tokens that begin inside a character.
-    """
+    """Digests of every document's token ids and of the bytes that they decode to."""
     path = vocabulary("byte_bpe_50k.tiktoken")
-    tokens = read_table(spark, root, "documents").select("doc_id", byte_bpe.encoded(F.col("text"), path).alias("tokens"))
-    tokens = tokens.select("doc_id", "tokens.*").withColumn("bytes", byte_bpe.decoded(F.col("ids"), path))
+    tokens = read_table(spark, root, "documents").select("doc_id", byte_bpe.encoded(F.col("text"), path).alias("ids"))
     listed = F.concat_ws(" ", F.col("ids").cast("array<string>"))
-    repeated = F.size("starts") - F.size(F.array_distinct("starts"))
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
-                         F.sha2("bytes", 256).alias("decoded_sha256"), repeated.cast("long").alias("n_inside"))
+                         F.sha2(byte_bpe.decoded(F.col("ids"), path), 256).alias("decoded_sha256"))
 
 
 def source_divergence(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -24,11 +25,15 @@ def library():
     return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def ids_of(encoded):
+    return np.frombuffer(encoded, dtype=np.int32).tolist()
+
+
 def test_odd_documents(spark, odd_docs, no_docs, library):
-    rows = odd_docs.select("text", byte_bpe.encoded(F.col("text"), PATH).alias("t")).withColumn(
-        "back", byte_bpe.decoded(F.col("t.ids"), PATH)).collect()
+    rows = odd_docs.select("text", byte_bpe.encoded(F.col("text"), PATH).alias("ids")).select(
+        "*", byte_bpe.starts(F.col("ids"), PATH), byte_bpe.decoded(F.col("ids"), PATH)).collect()
     assert len(rows) == odd_docs.count()
-    for text, (ids, starts), back in rows:
+    for text, ids, starts, back in rows:
         text = text or ""
         assert ids == library.encode_ordinary(text)
         assert back == text.encode()
@@ -37,25 +42,23 @@ def test_odd_documents(spark, odd_docs, no_docs, library):
 
 
 def test_every_basic_character_is_split_alike(library):
-    known = byte_bpe.vocabulary(PATH)
+    known = byte_bpe.encoder(PATH)
     text = [f"a{c}b {c}{c} 1{c}2 .{c}. {c} " for c in map(chr, [*range(0xD800), *range(0xE000, 0x10000, 7)])]
     for lines in zip(*[iter(text)] * 50):
         joined = "".join(lines)
-        assert known.encode(joined).tolist() == library.encode_ordinary(joined)
+        assert ids_of(known.encode(joined)) == library.encode_ordinary(joined)
 
 
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(max_size=60) | st.text(alphabet="aeinst 's\n.1<|>", max_size=80))
 def test_any_text(text, library):
-    known = byte_bpe.vocabulary(PATH)
-    ids = known.encode(text)
-    assert ids.tolist() == library.encode_ordinary(text)
-    assert known.decode(ids) == text.encode()
+    ids = ids_of(byte_bpe.encoder(PATH).encode(text))
+    assert ids == library.encode_ordinary(text)
+    assert byte_bpe.decoder(PATH).decode(np.array(ids, dtype=np.int32)) == text.encode()
 
 
 def test_cut_characters_and_unknown_ids(spark):
-    known = byte_bpe.vocabulary(PATH)
-    ids = known.encode("x漢").tolist()
+    ids = ids_of(byte_bpe.encoder(PATH).encode("x漢"))
     rows = [(ids,), (ids[:-1],), (ids[-1:],), ([999_999, None, -5],), ([],), (None,)]
     got = spark.createDataFrame(rows, "ids array<int>").coalesce(1).select(
         byte_bpe.decoded(F.col("ids"), PATH).alias("b")).select(byte_bpe.readable(F.col("b"))).collect()
