@@ -37,3 +37,15 @@ def replace_bridge_groups(bridge: DataFrame, links: DataFrame, key: str) -> Data
     """
     kept = bridge.join(links.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
     return kept.unionByName(links.select(*bridge.columns))
+
+
+def repeat_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows without a key that two tables hold differently often, with ``rows_before`` and ``rows_after``.
+
+    Rows are equal when all columns are, NULL equalling NULL. Adding and removing the differences turns one table into
+    the other, repeats included.
+    """
+    sides = before.withColumn("_after", F.lit(False)).unionByName(after.withColumn("_after", F.lit(True)))
+    counts = sides.groupBy(*before.columns).agg(F.count_if(~F.col("_after")).alias("rows_before"),
+                                                F.count_if(F.col("_after")).alias("rows_after"))
+    return counts.where(F.col("rows_before") != F.col("rows_after"))

@@ -75,6 +75,30 @@ def scd1_overwrite(dim: DataFrame, batch: DataFrame, key: str, cols: list[str])
                             for c in cols}).drop("_new")
 
 
+def as_text(df: DataFrame, column: str) -> Column:
+    """A column as text: true or false, numbers in decimal, timestamps always with six digits of a second."""
+    text = F.col(column).cast("string")
+    if df.schema[column].dataType.simpleString().startswith("timestamp"):
+        fraction = F.when(F.contains(text, F.lit(".")), F.substring_index(text, ".", -1)).otherwise(F.lit(""))
+        return F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(fraction, 6, "0"))
+    return text
+
+
+def attribute_changes(dim: DataFrame, key: str, tracked: list[str], start: str = START) -> DataFrame:
+    """``key, changed_at, attribute, old_value, new_value``: what set each version apart from the one before it.
+
+    Values are compared NULL-safely and as stored; only then they become text. First versions have no rows.
+    """
+    before = dim.select(key, start, F.struct(*[F.struct(F.col(c).alias("value"), as_text(dim, c).alias("text")).alias(c)
+                                               for c in tracked]).alias("_new"))
+    both = before.withColumn("_old", F.lag("_new").over(_by_key(key, start))).where(F.col("_old").isNotNull())
+    changes = F.array(*[F.when(~F.col(f"_old.{c}.value").eqNullSafe(F.col(f"_new.{c}.value")), F.struct(
+        F.lit(c).alias("attribute"), F.col(f"_old.{c}.text").alias("old_value"), F.col(f"_new.{c}.text").alias("new_value")))
+        for c in tracked])
+    return both.select(key, F.col(start).alias("changed_at"), F.explode(F.array_compact(changes)).alias("_c")).select(
+        key, "changed_at", "_c.*")
+
+
 def exclude_covered(rows: DataFrame, dim: DataFrame, key: str, ts: str,
                     start: str = START, end: str = END) -> DataFrame:
     """Keep rows whose time lies in no closed period of their key; both bounds count, open periods none."""

@@ -11,7 +11,8 @@ from starloom.functions.timeparts import epoch_to_date
 from starloom.operators import scd
 from starloom.operators.conform import stamp_batch as stamp
 from starloom.operators.keys import current_version as newest
-from starloom.plans.tourism import ADDRESS_RENAMES, LOAD_TIMES, SNAPSHOTS, Sources, StarRun, load_dimension
+from starloom.plans.tourism import (
+    ACTIVITY_TRACKED_NAMES, ADDRESS_RENAMES, LOAD_TIMES, SNAPSHOTS, Sources, StarRun, load_dimension)
 from starloom.sources.schemas import DIM_ACTIVITY, DIM_VISITOR
 from starloom.sources.snapshot import read_snapshot as read_checked
 
@@ -115,6 +116,12 @@ def current_version(spark: SparkSession, root: str) -> DataFrame:
     return v.unionByName(a)
 
 
+def activity_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which attributes made each new version of an activity, with their old and new values as text."""
+    _, dim = _activity_dim(spark, root)
+    return scd.attribute_changes(dim, "activity_id", ACTIVITY_TRACKED_NAMES)
+
+
 def scd1_overwrite(spark: SparkSession, root: str) -> DataFrame:
     """Versions of the first load with personal fields overwritten from the second snapshot."""
     run = StarRun.fresh(spark, root)

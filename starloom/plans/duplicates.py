@@ -131,3 +131,32 @@ def load_visitors_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     for s in (1, 2):
         run.load_visitors(s, deduplicate=True)
     return run.warehouse.read("dim_visitor")
+
+
+def surviving_visitors(spark: SparkSession, root: str, snapshot: int = 2) -> DataFrame:
+    """``visitor_id, survivor`` for every visitor of a snapshot: whom it was merged into, or itself.
+
+    Visitors without an address are never matched and stand for themselves.
+    """
+    src = Sources(spark, root)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    matches = M.find_matches(src.visitors(snapshot), group=None)
+    translation = warehouse.replace("translation_table", M.survivors(matches, src.snapshot("reservation", snapshot), group=None))
+    final = M.final_targets(translation, group=None).withColumnRenamed("old_visitor_id", "visitor_id")
+    visitors = src.snapshot("visitor", snapshot).select("visitor_id").distinct().join(final, "visitor_id", "left")
+    return visitors.select("visitor_id", F.coalesce("final_visitor_id", "visitor_id").alias("survivor"))
+
+
+def merged_visitor_profiles(spark: SparkSession, root: str, snapshot: int = 2) -> DataFrame:
+    """One row per real person: how many registrations they have, and the bookings of all of them together.
+
+    Bookings are summed per registration before they meet the merges, so none is counted twice.
+    """
+    bookings = Sources(spark, root).snapshot("reservation", snapshot).groupBy("visitor_id").agg(
+        F.count(F.lit(1)).alias("bookings"), F.sum("attendees").alias("attendees"),
+        F.min("booking_time").alias("first_booking"), F.max("booking_time").alias("last_booking"))
+    people = surviving_visitors(spark, root, snapshot).join(bookings, "visitor_id", "left")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+    return people.groupBy(F.col("survivor").alias("visitor_id")).agg(
+        F.count(F.lit(1)).alias("registrations"), total("bookings"), total("attendees"),
+        F.min("first_booking").alias("first_booking"), F.max("last_booking").alias("last_booking"))

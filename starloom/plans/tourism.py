@@ -17,6 +17,7 @@ from starloom.functions.flags import present, truthy
 from starloom.functions.timeparts import (
     epoch_seconds, epoch_to_instant, instants_to_time_rows, opening_intervals, zoneless)
 from starloom.operators.conform import denormalize_activity, denormalize_visitor
+from starloom.operators.intervals import version_at, version_history
 from starloom.operators.keys import assign_surrogates, current_version, lookup_surrogates, translate_keys
 from starloom.operators.matching import exclude_merged, final_targets, find_matches, survivors
 from starloom.operators.quality import repair_implications, repair_log
@@ -267,6 +268,25 @@ class StarRun:
         self.add_instants(times.select(epoch_to_instant("epoch").alias("instant")))
         return facts
 
+    def history(self, table: str, key: str, carry: list[str]) -> DataFrame:
+        """All versions of each key in one row, written before they are joined, for the reason given in ``newest``."""
+        return self.warehouse.replace(f"history_{table}", version_history(self.warehouse.read(table), key, carry))
+
+    def load_reservations_as_of(self, snapshot: int) -> DataFrame:
+        """Rebuild the fact that links bookings to the versions valid at their times instead of the newest ones."""
+        visitors = self.history("dim_visitor", "visitor_id", ["address_zipcode"])
+        activities = self.history("dim_activity", "activity_id", ["address_zipcode", "activity_type"])
+        rows = self.sources.snapshot("reservation", snapshot)
+        rows = rows.join(visitors, "visitor_id", "left").withColumn("_visitor", version_at("versions", "booking_time")).drop("versions")
+        rows = rows.join(activities, "activity_id", "left").withColumns({
+            "_activity": version_at("versions", "booking_time"), "_visit": version_at("versions", "booking_period_start")})
+        return self.warehouse.replace("fact_reservation_as_of", rows.select(
+            "visitor_id", "activity_id", "booking_time", "booking_period_start", "attendees",
+            F.col("_visitor.start").alias("visitor_version_start"), F.col("_activity.start").alias("activity_version_start"),
+            F.col("_visit.start").alias("visit_version_start"), F.col("_visitor.address_zipcode").alias("zipcode_from"),
+            F.col("_activity.address_zipcode").alias("zipcode_to"), F.col("_activity.activity_type").alias("activity_type"),
+            F.col("_visit.activity_type").alias("visit_activity_type")))
+
 
 def load_star(run: StarRun, cleaned: bool = True) -> None:
     """Load both snapshots into the six star tables.
