@@ -123,6 +123,26 @@ def find_matches(visitors: DataFrame, window: int = 8, threshold: float = MATCH_
     return match_pairs(neighbour_pairs(positioned, window, MATCH_FIELDS, group), threshold)
 
 
+def extend_matches(matches: DataFrame | None, visitors: DataFrame, new: str, window: int = 8,
+                   threshold: float = MATCH_THRESHOLD) -> DataFrame:
+    """The matches among ``visitors`` when those without the flag ``new`` were matched before, as ``matches``.
+
+    New visitors only ever move earlier ones apart. An earlier match therefore stays if its two sides are still
+    neighbours, and only pairs with a new side are scored. The result is that of ``find_matches`` over all visitors.
+    """
+    positioned = sorted_positions(visitors.select("visitor_id", *MATCH_FIELDS, new), group=None)
+    pairs = neighbour_pairs(positioned, window, (*MATCH_FIELDS, new), group=None)
+    fresh = match_pairs(pairs.where(F.col(f"{new}_1") | F.col(f"{new}_2")).drop(f"{new}_1", f"{new}_2"), threshold)
+    if matches is None:
+        return fresh
+    earlier = positioned.where(~F.col(new))
+    kept = matches.drop("position_1", "position_2")
+    for side in ("1", "2"):
+        kept = kept.join(earlier.select(F.col("visitor_id").alias(f"visitor_id_{side}"), F.col("position").alias(f"position_{side}")),
+                         f"visitor_id_{side}")
+    return kept.where(F.col("position_2") - F.col("position_1") < window).unionByName(fresh)
+
+
 def order_matches(matches: DataFrame, by: str = "score", group: str | None = "snapshot",
                   name: str | None = None) -> DataFrame:
     """Number matches 1..n per group for review: by score ascending, or by the two ids.

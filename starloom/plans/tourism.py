@@ -119,15 +119,23 @@ class StarRun:
     # --- dimensions --------------------------------------------------------------------------
 
     def _load(self, table: str, batch: DataFrame, key: str, sk: str, tracked: list[str],
-              overwrite: list[str], snapshot: int, schema) -> DataFrame:
-        dim = self.warehouse.read(table, schema)
+              overwrite: list[str], snapshot: int, schema, dim: DataFrame | None = None) -> DataFrame:
+        """Load a written batch into a dimension as it is stored, or as ``dim`` gives it."""
+        dim = self.warehouse.read(table, schema) if dim is None else dim
         columns = [f.name for f in schema.fields]
         result = scd_load(dim, batch, key, sk, tracked, overwrite, self.load_times[snapshot], columns)
         written = self.warehouse.replace(table, result.dimension)
-        counts = [(table, snapshot, *result.audit().values())]
-        self.warehouse.append("load_audit", self.spark.createDataFrame(counts, LOAD_AUDIT))
+        counts = self.spark.createDataFrame([(table, snapshot, *result.audit().values())], LOAD_AUDIT)
+        if self.warehouse.exists("load_audit"):
+            same = (F.col("table_name") == table) & (F.col("snapshot") == snapshot)
+            counts = self.warehouse.read("load_audit").where(~same).unionByName(counts)
+        self.warehouse.replace("load_audit", counts)
         return written
 
+    def _staged(self, name: str, rows: DataFrame) -> DataFrame:
+        """A batch, written before its several uses so that its joins run once."""
+        return self.warehouse.replace(f"staged_{name}", rows)
+
     def load_audit(self, table: str) -> DataFrame:
         """The stored counts of every load of a dimension."""
         return self.warehouse.read("load_audit").where(F.col("table_name") == table).drop("table_name")
@@ -157,32 +165,42 @@ class StarRun:
             joined = self.sources.visitors(snapshot)
         else:
             joined = denormalize_visitor(rows, self.sources.snapshot("address", snapshot))
-        if deduplicate:
-            # the matches are written first and the survivors chosen from the written table, so the
-            # pairs are scored once
-            matches = find_matches(joined, window=window, group=None)
-            matches = self._keep("duplicates", matches, snapshot)
-            reservations = self.sources.snapshot("reservation", snapshot)
-            translation = survivors(matches.drop("snapshot"), reservations, group=None)
-            translation = self._keep("translation_table", translation, snapshot)
-            final = final_targets(translation.drop("snapshot"), group=None)
-            joined, _ = exclude_merged(joined, translation.drop("snapshot"), group=None)
-            self._keep("skipped_visitors", final.select(F.col("old_visitor_id").alias("visitor_id"),
-                                                        F.col("final_visitor_id").alias("merged_into")), snapshot)
+        if not deduplicate:
+            return self._load_visitor_batch(snapshot, joined)
+        joined = self._staged("visitors", joined)
+        return self.load_survivors(snapshot, joined, find_matches(joined, window=window, group=None))
+
+    def load_survivors(self, snapshot: int, joined: DataFrame, matches: DataFrame, dim: DataFrame | None = None) -> DataFrame:
+        """Load the visitors that lost none of ``matches``; store the matches, the translations and the skipped ids."""
+        # the matches are written first and the survivors chosen from the written table, so the
+        # pairs are scored once
+        matches = self._keep("duplicates", matches, snapshot)
+        reservations = self.sources.snapshot("reservation", snapshot)
+        translation = survivors(matches.drop("snapshot"), reservations, group=None)
+        translation = self._keep("translation_table", translation, snapshot)
+        final = final_targets(translation.drop("snapshot"), group=None)
+        joined, _ = exclude_merged(joined, translation.drop("snapshot"), group=None)
+        self._keep("skipped_visitors", final.select(F.col("old_visitor_id").alias("visitor_id"),
+                                                    F.col("final_visitor_id").alias("merged_into")), snapshot)
+        return self._load_visitor_batch(snapshot, joined, dim)
+
+    def _load_visitor_batch(self, snapshot: int, joined: DataFrame, dim: DataFrame | None = None) -> DataFrame:
+        batch = self._staged("visitor_batch", visitor_candidates(joined))
         # times first: if the load breaks off between the two writes, running it again adds what is missing
-        self.add_instants(joined.select(F.col("birthdate").cast("timestamp_ntz").alias("instant")))
-        batch = visitor_candidates(joined)
+        self.add_instants(batch.select(epoch_to_instant("birthdate_time_id").alias("instant")))
         return self._load("dim_visitor", batch, "visitor_id", "visitor_sk", VISITOR_TRACKED,
-                          VISITOR_OVERWRITTEN, snapshot, DIM_VISITOR)
+                          VISITOR_OVERWRITTEN, snapshot, DIM_VISITOR, dim)
 
     def load_activities(self, snapshot: int, repair: bool = False) -> DataFrame:
         """SCD2 load of one snapshot's activities; with ``repair``, implied indicators are set first."""
         flagged = activity_flags(self.sources.activities(snapshot, with_address=True))
         if repair:
+            flagged = self._staged("activities", flagged)
             log = repair_log(flagged, ["activity_id"]).withColumn("snapshot", F.lit(snapshot))
             self.warehouse.append("repair_log", log)
             flagged = repair_implications(flagged)
-        return self._load("dim_activity", activity_candidates(flagged), "activity_id", "activity_sk",
+        batch = activity_candidates(flagged)
+        return self._load("dim_activity", batch if repair else self._staged("activities", batch), "activity_id", "activity_sk",
                           ACTIVITY_TRACKED_NAMES, [], snapshot, DIM_ACTIVITY)
 
     # --- opening hours and bridge ------------------------------------------------------------
@@ -204,9 +222,7 @@ class StarRun:
         links = links.select("activity_sk", "activity_opening_hours_id")
         bridge = replace_bridge_groups(self.warehouse.read("bridge_activity_hours"), links, "activity_sk")
         bridge = self.warehouse.replace("bridge_activity_hours", bridge)
-        instants = openings.select(F.col("start_time").alias("instant")).unionByName(
-            openings.select(F.col("end_time").alias("instant")))
-        self.add_instants(instants)
+        self.add_instants(numbered.select(F.explode(F.array("start_time", "end_time")).alias("instant")))
         return bridge
 
     # --- reservation fact --------------------------------------------------------------------

@@ -21,6 +21,7 @@ from starloom.plans.tourism import LOAD_TIMES, Sources, StarRun
 from starloom.session import scratch_folder
 from starloom.sources.schemas import DIM_VISITOR, SOURCE_SCHEMAS
 from starloom.sources.storage import Warehouse
+from starloom.streaming.arrivals import add_arrivals
 
 
 def arriving_rows(spark: SparkSession, folder: str, table: str, pattern: str | None = None,
@@ -45,7 +46,8 @@ def stream_visitor_loads(spark: SparkSession, arrivals: str, source_root: str, w
 
     ``arrivals`` is the folder the extracts land in; ``source_root`` holds the other tables of each
     snapshot (addresses and, for ``deduplicate``, bookings). With ``available_now`` the query loads what
-    is there and stops; otherwise it keeps watching the folder.
+    is there and stops; otherwise it keeps watching the folder. With ``deduplicate``, duplicates are also found between
+    files, and every file loads its snapshot again (see ``arrivals``).
     """
     run = StarRun(spark, Sources(spark, source_root), warehouse,
                   load_times=dict(load_times or LOAD_TIMES))
@@ -55,10 +57,13 @@ def stream_visitor_loads(spark: SparkSession, arrivals: str, source_root: str, w
         snapshots = [r.snapshot for r in batch.select("snapshot").distinct().orderBy("snapshot").collect()]
         for snapshot in snapshots:
             rows = batch.where(F.col("snapshot") == F.lit(snapshot)).drop("snapshot")
+            if deduplicate:
+                add_arrivals(run, snapshot, rows)
+                continue
             rows = run.not_loaded("dim_visitor", snapshot, rows, "visitor_id")
             if rows.isEmpty():
                 continue
-            run.load_visitors(snapshot, deduplicate=deduplicate, rows=rows)
+            run.load_visitors(snapshot, rows=rows)
 
     writer = (arriving_rows(spark, arrivals, "visitor", pattern).writeStream.foreachBatch(load)
               .option("checkpointLocation", checkpoint_location))
@@ -66,10 +71,20 @@ def stream_visitor_loads(spark: SparkSession, arrivals: str, source_root: str, w
     return writer.start()
 
 
-def load_visitors_streaming(spark: SparkSession, root: str) -> DataFrame:
-    """The visitor dimension built by streaming the visitor extracts of ``root`` through the loads."""
+def _streamed(spark: SparkSession, root: str, deduplicate: bool) -> DataFrame:
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     # the pattern finds the table both as one file and as a folder of part files
-    query = stream_visitor_loads(spark, f"{root}/visitor.parquet*", root, warehouse, scratch_folder(spark, "stream"))
+    query = stream_visitor_loads(spark, f"{root}/visitor.parquet*", root, warehouse, scratch_folder(spark, "stream"),
+                                 deduplicate=deduplicate)
     query.awaitTermination()
     return warehouse.read("dim_visitor").select(*DIM_VISITOR.fieldNames())
+
+
+def load_visitors_streaming(spark: SparkSession, root: str) -> DataFrame:
+    """The visitor dimension built by streaming the visitor extracts of ``root`` through the loads."""
+    return _streamed(spark, root, deduplicate=False)
+
+
+def deduplicate_arriving_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """The deduplicated visitor dimension, built from the visitors as they arrive; surrogate keys are left out."""
+    return _streamed(spark, root, deduplicate=True).drop("visitor_sk")
