@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from starloom.llm.html_text import main_text, with_main_text
 
 LONG = "The morning train to the coast was late and the people on the platform were talking of the weather."
@@ -41,3 +43,33 @@ def test_missing_end_tags_do_not_cut_off_the_page():
         assert main_text(f"<body><div><{name}><b>inside</b></div>{LONG}</body>") == LONG
         assert main_text(f"<body><{name}><b>inside</b><p>{LONG}</p><{name}>x</{name}></body>") == LONG
         assert main_text(f"<p>{LONG} <{name}><p>inside</p></{name}>More.</p>") == f"{LONG} More."
+
+
+def test_names_never_empty_a_page():
+    for page in ('<body class="has-sidebar page">{}</body>', '<html class="no-js cookie-ok"><body>{}</body></html>',
+                 '<article class="post social">{}</article>', '<div class="layout-with-sidebar">{}</div>'):
+        assert main_text(page.format(f"<p>{LONG}</p><p>Short end.</p>")) == f"{LONG}\nShort end."
+    for name in ("site-footer", "comment-12", "cookie-notice", "sidebar", "comments-area", "ad box"):
+        assert main_text(f'<p>{LONG}</p><div class="{name}"><p>{LONG}</p></div>') == LONG
+
+
+def test_articles_in_any_language():
+    polish = "Poranny pociąg nad morze spóźnił się znowu, a ludzie na peronie rozmawiali głównie o pogodzie i cenach biletów."
+    chinese = "早晨开往海边的火车又晚点了，站台上的人们主要在谈论天气和车票的价格。"
+    for text in (polish, chinese):
+        page = f"<body><div><a href=/>{text[:12]}</a></div><p>{text}</p><p>{text}</p></body>"
+        assert main_text(page) == f"{text}\n{text}"
+        assert main_text(f"<article><p>{text}</p><p><a href=/>{text[:9]}</a></p></article>") == text
+
+
+def test_links_inside_an_article():
+    linked = f'<p>He wrote: <a href="/x">{LONG}</a></p>'
+    page = f'<article><h1><a href="/self">A linked title</a></h1><p>{LONG}</p>{linked}<p><a href=/y>More stories</a></p><p>The end.</p></article>'
+    assert main_text(page) == f"A linked title\n{LONG}\nHe wrote: {LONG}\nThe end."
+
+
+def test_time_grows_with_the_length_alone():
+    started = time.perf_counter()
+    for part in ("<p>a", "<b>a</i>", "<div>a", "<select><p>a</div>", "<li>a</ul>", "</p>"):
+        main_text("<div><p>" + part * 60_000)
+    assert time.perf_counter() - started < 60
