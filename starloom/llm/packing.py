@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ from starloom.operators.keys import number_rows
 SEQUENCE = 2048
 SEPARATOR = 0
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
+PIECE_TYPES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
+                         ("ids", pa.binary())])
+PLACED = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 RUNS = "length long, first long, last long, sequence_id long, offset long"
 
 
@@ -41,27 +45,29 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE, sep
     A document is the ids of its whole text and the separator. ``ids`` holds them as little-endian 32-bit
     numbers. A NULL or empty text is the separator alone. ``vocabulary`` is read on the executors.
     """
-    end = np.array([separator], dtype="<u4").tobytes()
-    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-                        ("ids", pa.binary())])
+    ending = np.array([separator], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = token_ids(vocabulary).encode
-        for batch in batches:
-            rows: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py() or "") + end
-                rows += [(doc_id, i, a, b - a, ids[a * ID_BYTES:b * ID_BYTES])
-                         for i, (a, b) in enumerate(cuts(len(ids) // ID_BYTES, capacity))]
-                if len(rows) >= 2000:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), schema)], schema=schema)
-                    rows = []
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), schema)], schema=schema)
+
+        def pieces() -> Iterator[tuple]:
+            for batch in batches:
+                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                    ids = encode(text.as_py() or "") + ending
+                    for i, (a, b) in enumerate(cuts(len(ids) // ID_BYTES, capacity)):
+                        yield doc_id, i, a, b - a, ids[a * ID_BYTES:b * ID_BYTES]
+
+        yield from record_batches(pieces(), PIECE_TYPES)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
+def record_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of at most ``size``."""
+    while some := list(islice(rows, size)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*some), schema)], schema=schema)
+
+
 def best_fit_runs(counts: Mapping[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Place ``counts[length]`` pieces of each length; runs of (length, first rank, last rank, sequence, offset).
 
@@ -111,3 +117,39 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
         .withColumn("sequence_id", F.col("_sequence") + F.col("_rank") - F.col("first")).withColumn("offset", F.col("_offset"))
         .drop("_rank", "_length", "_sequence", "_offset", "first", "last")
     )
+
+
+def packed_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE, separator: int = SEPARATOR) -> DataFrame:
+    """``doc_id, piece, start, length, ids, sequence_id, offset``: training sequences with their token ids, piece by piece.
+
+    The ids of a sequence are those of its pieces in order of ``offset``. Lengths alone decide the places, so the ids,
+    several times larger than anything else, are never sorted or saved: once the places are known, they meet the texts,
+    which are encoded again on the way out. ``docs`` must be a stored table, because its rows are told apart by
+    where they are stored; repeated rows, ids and missing ids are fine. If a row changed in between, the job fails.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.col("doc_id").cast("long"), "text")
+    lengths = token_pieces(rows.select(F.col("_row").alias("doc_id"), "text"), vocabulary, capacity, separator)
+    placed = pack(saved(lengths.select("doc_id", "piece", "length")), capacity)
+    places = placed.groupBy(F.col("doc_id").alias("_row")).agg(
+        F.sort_array(F.collect_list(F.struct("piece", "length", "sequence_id", "offset"))).alias("places"))
+    ending = np.array([separator], dtype="<u4").tobytes()
+    schema = pa.schema([*PIECE_TYPES, ("sequence_id", pa.int64()), ("offset", pa.int64())])
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = token_ids(vocabulary).encode
+
+        def pieces() -> Iterator[tuple]:
+            for batch in batches:
+                for doc_id, text, places in zip(batch["doc_id"].to_pylist(), batch["text"], batch["places"]):
+                    ids, start = encode(text.as_py() or "") + ending, 0
+                    for place in places.as_py():
+                        end = start + place["length"]
+                        yield (doc_id, place["piece"], start, place["length"], ids[start * ID_BYTES:end * ID_BYTES],
+                               place["sequence_id"], place["offset"])
+                        start = end
+                    if start * ID_BYTES != len(ids):
+                        raise ValueError("a document changed while it was packed")
+
+        yield from record_batches(pieces(), schema)
+
+    return rows.join(places, "_row").select("doc_id", "text", "places").mapInArrow(fill, PLACED)

@@ -2,8 +2,8 @@
 
 Every rule is a Spark expression that is true for a document to reject. A document is kept when no rule
 rejects it, so the verdict does not depend on the order of the rules; the order only decides how much work
-a rejected document costs. ``plan_cascade`` therefore measures on a bounded sample what each rule costs and
-how many documents it rejects, and puts the rules with the most rejections per second first.
+a rejected document costs. ``plan_cascade`` therefore measures on a bounded sample what each rule costs, starting from the
+text, and how many documents it rejects, and puts the rules with the most rejections per second first.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import let, words
+from starloom.llm.common import let, saved, words
 
 SYMBOLS = r"[#*$%&|<>]+"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
@@ -64,15 +64,15 @@ def repeated_lines(text: Column) -> Column:
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the array ``words`` and the counts that the rules use. A NULL text counts as an empty one."""
+    """Add the array ``_words`` and the counts that the rules use. A NULL text counts as an empty one."""
     body = F.coalesce(F.col(text), F.lit(""))
     return (
-        docs.withColumn("words", words(F.col(text)))
-        .withColumn("n_words", F.size("words").cast("long"))
-        .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
+        docs.withColumn("_words", words(F.col(text)))
+        .withColumn("n_words", F.size("_words").cast("long"))
+        .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
         .withColumn("n_symbols", (F.length(body) - F.length(F.regexp_replace(body, SYMBOLS, ""))).cast("long"))
         .withColumn("n_dup_lines", repeated_lines(body))
-        .withColumn("n_repeat_words", repeated_words(F.col("words")))
+        .withColumn("n_repeat_words", repeated_words(F.col("_words")))
     )
 
 
@@ -85,7 +85,7 @@ def rules(text: str = "text") -> dict[str, Column]:
     """The rules by name, over the columns of ``text_statistics``; true rejects the document."""
     body = F.coalesce(F.col(text), F.lit(""))
     n = F.col("n_words")
-    tokens = F.col("words")
+    tokens = F.col("_words")
     stutter = F.size(F.filter(tokens, lambda w, i: (i > 0) & (w == F.get(tokens, i - 1))))
     lines = F.length(body) - F.length(F.replace(body, F.lit("\n"), F.lit(""))) + 1
     return {
@@ -94,23 +94,21 @@ def rules(text: str = "text") -> dict[str, Column]:
         "word_length": (F.col("word_chars") < n * 2) | (F.col("word_chars") > n * 15),
         "repeated_lines": F.col("n_dup_lines") * 2 > lines,
         "shouting": (F.upper(body) == body) & (F.lower(body) != body),
-        # in longer texts, words said over and over fill repeated windows
-        "stutter": F.when(n < 200, stutter * 5 > n),
+        "stutter": stutter * 5 > n,
     }
 
 
 def plan_cascade(sample: DataFrame, named: Mapping[str, Column]) -> list[str]:
-    """Order the rules by rejected documents per second of work, measured on the rows of ``sample``."""
-    sample = sample.cache()
-    try:
-        rejected = sample.agg(*[F.avg(rule.cast("double")).alias(name) for name, rule in named.items()]).first()
-        cost = {}
-        for name, rule in named.items():
-            started = time.perf_counter()
-            sample.agg(F.count_if(rule)).first()
-            cost[name] = time.perf_counter() - started
-    finally:
-        sample.unpersist()
+    """Order the rules by rejected documents per second of work, measured on the rows of ``sample``.
+
+    A rule's time includes the statistics that it needs, and no others.
+    """
+    rejected = sample.agg(*[F.avg(rule.cast("double")).alias(name) for name, rule in named.items()]).first()
+    cost = {}
+    for name, rule in named.items():
+        started = time.perf_counter()
+        sample.agg(F.count_if(rule)).first()
+        cost[name] = time.perf_counter() - started
     return sorted(named, key=lambda name: (-(rejected[name] or 0.0) / cost[name], name))
 
 
@@ -123,9 +121,9 @@ def judge(docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS) -
     stats = text_statistics(docs, text)
     named = rules(text)
     texts = docs.select(F.col(text).alias(text))
-    # take() reads no more files than it needs, unlike a limit inside a plan
-    sample = docs.sparkSession.createDataFrame(texts.take(sample_rows), texts.schema)
+    # about so many rows, drawn from the whole table; they stay on the executors
+    sample = saved(texts.sample(min(1.0, sample_rows / max(texts.count(), 1)), seed=1))
     rejected = F.lit(False)
     for name in reversed(plan_cascade(text_statistics(sample, text), named)):
         rejected = F.when(F.coalesce(named[name], F.lit(False)), F.lit(True)).otherwise(rejected)
-    return stats.withColumn("base_failed", base_failed()).withColumn("kept", ~rejected).drop("words")
+    return stats.withColumn("base_failed", base_failed()).withColumn("kept", ~rejected).drop("_words")

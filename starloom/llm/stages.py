@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import credentials, mixing, quality, simhash
+from starloom.llm import credentials, mixing, packing, quality, simhash
 from starloom.llm.common import saved, words
-from starloom.llm.queries import packed_pieces
+from starloom.llm.queries import vocabulary
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -19,7 +19,9 @@ MAX_BITS = 3
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that pass every quality rule."""
     rows = docs.select(F.struct("*").alias("row"), F.col("text"))
-    return quality.judge(rows).where("kept").select("row.*")
+    # a filter on the verdict itself would be pushed below the statistics and compute them again in every rule
+    verdicts = quality.judge(rows).select("row", F.explode(F.array("kept")).alias("kept"))
+    return verdicts.where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -55,5 +57,5 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pack all documents into training sequences; one row per piece."""
-    return packed_pieces(docs)
+    """Pack all documents into training sequences; one row per piece, with its token ids."""
+    return packing.packed_documents(docs, vocabulary())

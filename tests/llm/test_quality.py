@@ -52,3 +52,13 @@ def test_empty_table_and_clashing_columns(no_docs, odd_docs):
     assert quality.judge(no_docs).count() == 0
     clash = odd_docs.withColumn("words", F.lit("x")).withColumn("kept", F.lit(3)).withColumn("n_words", F.lit("y"))
     assert quality.judge(clash).count() == odd_docs.count()
+
+
+def test_doubled_words_are_judged_alike_at_any_length(spark):
+    rows = [(n, " ".join(f"word{i} word{i}" for i in range(n))) for n in (20, 99, 101, 5_000)]
+    got = quality.judge(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert [r["kept"] for r in got.collect()] == [False] * len(rows)
+
+
+def test_other_columns_stay(odd_docs):
+    assert quality.judge(odd_docs.withColumn("words", F.lit("x"))).where("words = 'x'").count() == odd_docs.count()
