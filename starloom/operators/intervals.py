@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.timeparts import epoch_seconds
@@ -65,3 +65,28 @@ def version_at(versions: Column | str, instant: Column | str) -> Column:
     valid = F.filter(versions, lambda v: (v["start"] <= instant) & (v["end"].isNull() | (instant < v["end"])))
     first = F.get(versions, F.lit(0))
     return F.coalesce(F.get(valid, F.lit(0)), F.when(instant < first["start"], first))
+
+
+def minutes_between(start: str, end: str) -> Column:
+    """Minutes from one timestamp to the other, fractions of a second kept."""
+    part = lambda c: epoch_seconds(c) + F.extract(F.lit("SECOND"), F.col(c)) - F.second(c)
+    return ((part(end) - part(start)) / F.lit(60)).cast("double")
+
+
+def stretches_by_day(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """``key, day, opens_at, closes_at``: the time that at least one interval of the key covers, day by day.
+
+    Intervals that overlap or touch are joined, and cut at midnight. Those with a NULL bound, or an end that is not after
+    the start, cover nothing. Every interval is first cut into its days, so that the intervals of one key and day are all
+    that ever has to be sorted together, however many the key has.
+    """
+    midnight = lambda day: day.cast("timestamp_ntz")
+    days = intervals.where(F.col(start) < F.col(end)).select(
+        key, start, end, F.explode(F.sequence(F.col(start).cast("date"), F.col(end).cast("date"))).alias("day"))
+    cut = days.select(key, "day", F.greatest(F.col(start), midnight(F.col("day"))).alias("_from"),
+                      F.least(F.col(end), midnight(F.date_add("day", 1))).alias("_to")).where("_from < _to").distinct()
+    ordered = Window.partitionBy(key, "day").orderBy("_from", "_to")
+    covered = F.max("_to").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    begins = cut.withColumn("_begins", F.coalesce(F.col("_from") > covered, F.lit(True)).cast("int"))
+    stretches = begins.withColumn("_stretch", F.sum("_begins").over(ordered))
+    return stretches.groupBy(key, "day", "_stretch").agg(F.min("_from").alias("opens_at"), F.max("_to").alias("closes_at")).drop("_stretch")

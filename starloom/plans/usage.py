@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.timeparts import zoneless
-from starloom.operators.intervals import totals_within, version_at
+from starloom.functions.timeparts import opening_intervals, zoneless
+from starloom.operators.intervals import minutes_between, stretches_by_day, totals_within
 from starloom.operators.keys import current_version
 from starloom.operators.relational import repeat_differences
 from starloom.plans.tourism import LOAD_TIMES, SNAPSHOTS, Sources, StarRun
@@ -98,3 +98,10 @@ def load_reservations_as_of(spark: SparkSession, root: str) -> DataFrame:
         run.load_visitors(s)
         run.load_activities(s)
     return run.load_reservations_as_of(LAST)
+
+
+def opening_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """When each activity of the last snapshot is really open: its openings joined where they meet, day by day."""
+    openings = opening_intervals(Sources(spark, root).snapshot("activity_opening_hours", LAST))
+    return stretches_by_day(openings, "activity_id", "start_time", "end_time").withColumn(
+        "minutes", minutes_between("opens_at", "closes_at"))
