@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from starloom.functions.timeparts import opening_intervals, zoneless
 from starloom.operators.intervals import minutes_between, stretches_by_day, totals_within
 from starloom.operators.keys import current_version
-from starloom.operators.relational import repeat_differences
+from starloom.operators.relational import most_similar, repeat_differences
+from starloom.plans.duplicates import surviving_visitors
 from starloom.plans.tourism import LOAD_TIMES, SNAPSHOTS, Sources, StarRun
+from starloom.session import scratch_folder
 from starloom.sources.schemas import INDICATORS
+from starloom.sources.storage import Warehouse
 
 LAST = SNAPSHOTS[-1]
 
@@ -105,3 +108,16 @@ def opening_calendar(spark: SparkSession, root: str) -> DataFrame:
     openings = opening_intervals(Sources(spark, root).snapshot("activity_opening_hours", LAST))
     return stretches_by_day(openings, "activity_id", "start_time", "end_time").withColumn(
         "minutes", minutes_between("opens_at", "closes_at"))
+
+
+def co_booked_activities(spark: SparkSession, root: str) -> DataFrame:
+    """People who booked this also booked: for each activity, the ten others that share most of its bookers.
+
+    Registrations of one person count as one, and so do their repeated bookings. Unknown visitors and activities are left out.
+    """
+    src = Sources(spark, root)
+    known = src.snapshot("activity", LAST).select("activity_id")
+    booked = src.snapshot("reservation", LAST).select("visitor_id", "activity_id").distinct().join(known, "activity_id", "left_semi")
+    people = booked.join(surviving_visitors(spark, root, LAST), "visitor_id").select("survivor", "activity_id").distinct()
+    people = Warehouse(spark, scratch_folder(spark, "warehouse")).replace("activities_by_person", people)
+    return most_similar(people, "survivor", "activity_id", 10).withColumnRenamed("shared", "shared_persons")

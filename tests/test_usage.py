@@ -198,3 +198,19 @@ def test_version_at_every_instant(spark):
         for n in range(1, 12):
             found = plain_version(versions, day(n))
             assert got[k, day(n)] == (found and found["validity_start"])
+
+
+@BOTH
+def test_co_booked_activities(spark, folder):
+    root = data_dir(folder)
+    person = {r["visitor_id"]: r["survivor"] for r in duplicates.surviving_visitors(spark, root).collect()}
+    known = {r["activity_id"] for r in Sources(spark, root).snapshot("activity", 2).collect()}
+    bookers = defaultdict(set)
+    for r in bookings(spark, folder):
+        if r["visitor_id"] in person and r["activity_id"] in known:
+            bookers[r["activity_id"]].add(person[r["visitor_id"]])
+    expected = Counter()
+    for a, mine in bookers.items():
+        others = [(-len(mine & b) / len(mine | b), other, len(mine & b)) for other, b in bookers.items() if other != a and mine & b]
+        expected.update((a, rank, other, shared, -value) for rank, (value, other, shared) in enumerate(sorted(others)[:10], 1))
+    assert rows_of(usage.co_booked_activities(spark, root)) == expected
