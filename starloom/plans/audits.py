@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.flags import present, truthy
 from starloom.operators import quality as Q
+from starloom.operators.addresses import corrected, nearest_places
 from starloom.plans.tourism import SNAPSHOTS, Sources
 from starloom.session import scratch_folder
 from starloom.sources.schemas import INDICATORS, PRESENCE_FIELDS
@@ -185,3 +186,18 @@ def denormalize_visitor(spark: SparkSession, root: str) -> DataFrame:
     rows = Sources(spark, root).visitors()
     return rows.select(*VISITOR_KEEP, "firstname", "surname", "email_address", "birthdate", "zipcode",
                        "housenumber", "municipality", "street_name")
+
+
+def repair_addresses(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Addresses of both snapshots whose zip code and town don't belong together, with their nearest correction.
+
+    The whole address table, corrections applied, is written to the warehouse as ``address``. Where several entries of the
+    postal lookup are equally near, the address stays as it is.
+    """
+    src = Sources(spark, root)
+    warehouse = warehouse or Warehouse(spark, scratch_folder(spark, "warehouse"))
+    addresses = src.all("address")
+    repairs = warehouse.replace("address_repairs", nearest_places(
+        addresses.select("snapshot", "address_id", "zipcode", "municipality"), src.all("belgium_zip_code")))
+    warehouse.replace("address", corrected(addresses, repairs, ["snapshot", "address_id"]))
+    return repairs
