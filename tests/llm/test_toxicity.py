@@ -1,4 +1,4 @@
-"""Nearest examples against brute force, and accuracy on documents whose labels were held out."""
+"""Nearest examples against the cosines of all examples, and accuracy on documents whose labels were held out."""
 
 from __future__ import annotations
 
@@ -11,27 +11,41 @@ from starloom.llm.queries import document_toxicity
 from tests.conftest import data_dir
 
 
-def test_held_out_accuracy_and_exact_neighbours(spark):
+def test_held_out_accuracy_and_evidence(spark):
     root = data_dir("sf0.1")
-    got = document_toxicity(spark, root).join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id").where("held_out").toPandas()
-    hits = got.predicted * got.toxic
-    assert hits.sum() / got.toxic.sum() > 0.9 and hits.sum() / got.predicted.sum() > 0.9
+    got = document_toxicity(spark, root).join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id", "left").toPandas()
+    held_out = got[got.held_out & got.toxic.notna()]
+    hits = held_out.predicted * held_out.toxic
+    assert hits.sum() / held_out.toxic.sum() > 0.9 and hits.sum() / held_out.predicted.sum() > 0.9
     assert got.score.between(0, 1).all()
-
-
-def test_search_equals_brute_force():
-    rng = np.random.default_rng(2)
-    terms, width = 40, toxicity.BLOCK * 5
-    weights = rng.random((terms, width)) * (rng.random((terms, width)) < 0.1)
-    weights /= np.maximum(np.linalg.norm(weights, axis=0), 1e-9)
-    best = weights.reshape(terms, -1, toxicity.BLOCK).max(axis=2)
-    index = toxicity.Index({}, weights, best, np.arange(width), rng.integers(0, 2, width))
-    for _ in range(50):
-        chosen = rng.choice(terms, 4, replace=False)
-        vector = dict(zip(chosen.tolist(), rng.random(4)))
-        found, cosines = index.nearest(vector, k=7)
-        every = np.array(list(vector.values())) @ weights[chosen]
-        assert cosines == pytest.approx(np.sort(every)[::-1][:7]) and every[found] == pytest.approx(cosines)
+    assert (got.evidence.map(len) == 0).mean() < 0.02  # only texts without a known word
+
+
+def test_search_equals_cosines_of_all_examples(spark):
+    root = data_dir("sf0.01")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    index = toxicity.train(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    dense = np.zeros((len(index.ids), len(index.terms.weights)))
+    for i, doc_id in enumerate(index.ids.tolist()):
+        terms, values = index.terms.vector(texts[doc_id])
+        dense[i, terms] = values
+    for doc_id in sorted(texts)[::7]:
+        terms, values = index.terms.vector(texts[doc_id])
+        for skip in (None, doc_id):
+            every = dense[:, terms] @ values
+            every[index.ids == skip] = 0
+            found, cosines = index.nearest(terms, values, skip=skip)
+            best = np.sort(every[every > 0])[::-1][:toxicity.NEIGHBOURS]
+            assert cosines == pytest.approx(best, abs=1e-5) and every[found] == pytest.approx(cosines, abs=1e-5)
+
+
+def test_own_columns_are_not_replaced(spark, odd_docs):
+    index = toxicity.train(odd_docs, odd_docs.select("doc_id", F.lit(0).alias("toxic")))
+    rows = toxicity.with_toxicity(odd_docs.withColumns({"judged": F.lit("mine"), "row": F.lit(7)}), index).collect()
+    assert {(r["judged"], r["row"]) for r in rows} == {("mine", 7)}
+    with pytest.raises(ValueError, match="score"):
+        toxicity.with_toxicity(odd_docs.withColumn("Score", F.lit(1)), index)
 
 
 def test_odd_documents_and_missing_labels(spark, odd_docs, no_docs):
