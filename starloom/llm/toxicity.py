@@ -32,6 +32,10 @@ NEIGHBOURS = 15
 BLOCK = 128
 #: Blocks searched first; all that may still beat what they hold are then searched together.
 FIRST_BLOCKS = 2
+#: More than the rounding errors of a cosine.
+ROUNDING = 1e-5
+#: A term that at least one in so many examples holds is stored as a full row instead of a sparse list.
+COMMON = 16
 STEMS = (4, 5, 6, 7)
 #: Marks the beginning of a word, as opposed to the whole word.
 STEM = " "
@@ -116,7 +120,8 @@ class Index:
     """Block-max inverted index over the examples.
 
     Term ``t`` owns the blocks ``term_at[t]..term_at[t+1]-1``; block entry ``b`` covers the examples of number
-    ``block[b]``, has the largest weight ``best[b]`` and owns the postings ``block_at[b]..block_at[b+1]-1``.
+    ``block[b]``, has the largest weight ``best[b]`` and owns the postings ``block_at[b]..block_at[b+1]-1``. A common
+    term owns no blocks but the row ``row[t]`` of ``common``, its weight in every example; ``row`` is -1 for others.
     """
 
     terms: Terms
@@ -126,6 +131,8 @@ class Index:
     block_at: np.ndarray
     example: np.ndarray
     weight: np.ndarray
+    row: np.ndarray
+    common: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     votes: np.ndarray = field(default_factory=lambda: np.empty(0))
@@ -140,35 +147,46 @@ class Index:
         term = np.concatenate([np.empty(0, np.int64), *[t for t, _ in vectors]]).astype(np.int32)
         weight = np.concatenate([np.empty(0), *[w for _, w in vectors]]).astype(np.float32)
         example = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(t) for t, _ in vectors])
+        often = np.bincount(term, minlength=len(terms.weights)) * COMMON > len(vectors)
+        row = np.where(often, np.cumsum(often) - 1, -1)
+        common = np.zeros((int(often.sum()), -(-len(vectors) // BLOCK) * BLOCK), np.float32)
+        full = often[term]
+        common[row[term[full]], example[full]] = weight[full]
+        term, weight, example = term[~full], weight[~full], example[~full]
         by_term = np.argsort(term, kind="stable")
         term, weight, example = term[by_term], weight[by_term], example[by_term]
         block = example // BLOCK
         first = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))
         return cls(terms, np.searchsorted(term[first], np.arange(len(terms.weights) + 1)), block[first],
                    np.maximum.reduceat(weight, first) if len(first) else weight, np.append(first, len(term)), example, weight,
-                   ids[order], toxic[order])
+                   row, common, ids[order], toxic[order])
 
     def nearest(self, terms: np.ndarray, values: np.ndarray, k: int = NEIGHBOURS, skip: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the ``k`` examples nearest to the vector, best first, ties by id; none with cosine zero.
 
         The example whose id is ``skip`` is left out.
         """
+        if not len(terms) or not len(self.ids):
+            return np.empty(0, np.int64), np.empty(0)
+        values, rows = values.astype(np.float32), self.row[terms]
+        # common terms give exact sums for every example, the others bounds for every block
+        base = np.einsum("i,ij->j", values[rows >= 0], self.common[rows[rows >= 0]]).reshape(-1, BLOCK)
         starts, ends = self.term_at[terms], self.term_at[terms + 1]
-        entries, value = joined_ranges(starts, ends), np.repeat(values.astype(np.float32), ends - starts)
+        entries, value = joined_ranges(starts, ends), np.repeat(values, ends - starts)
         block = self.block[entries]
-        bounds = np.bincount(block, value * self.best[entries], -(-len(self.ids) // BLOCK))
+        bounds = np.bincount(block, value * self.best[entries], len(base)) + base.max(axis=1) + ROUNDING
         order = np.argsort(-bounds, kind="stable")
-        order = order[bounds[order] > 0]
         found, cosines, at, width = np.empty(0, np.int64), np.empty(0), 0, FIRST_BLOCKS
-        while at < len(order) and (len(found) < k or bounds[order[at]] >= cosines[-1] - 1e-9):
+        while at < len(order) and (len(found) < k or bounds[order[at]] >= cosines[-1]):
             chosen = np.zeros(len(bounds), bool)
             chosen[order[at:at + width]] = True
             if len(found) == k:
-                chosen &= bounds >= cosines[-1] - 1e-9
+                chosen &= bounds >= cosines[-1]
             own = chosen[block]
             low, high = self.block_at[entries[own]], self.block_at[entries[own] + 1]
             postings = joined_ranges(low, high)
-            sums = np.bincount(self.example[postings], np.repeat(value[own], high - low) * self.weight[postings], len(self.ids))
+            sums = np.bincount(self.example[postings], np.repeat(value[own], high - low) * self.weight[postings], base.size)
+            sums = (sums + (base * chosen[:, None]).ravel())[:len(self.ids)]
             if skip is not None:
                 sums[self.ids == skip] = 0
             numbers = np.flatnonzero(sums)
