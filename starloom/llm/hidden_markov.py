@@ -2,10 +2,10 @@
 
 A text is its lower-cased words and an end mark. Each of the ``FREQUENT`` most frequent words is a symbol of its own;
 all others share a symbol per ending, and within it a word's chance follows its count plus one, with one more for
-words never seen. The states' chances over symbols and of following each other are learnt by Baum-Welch: a few
-rounds on a bounded sample break the symmetry between states, then every round runs over all training texts,
-each task adding up its expected counts and Spark summing them. The likelihood of a text is exact: the forward
-recursion is scaled at every step and runs over the whole text.
+words never seen. The states' chances over symbols and of following each other are learnt from all training texts. First,
+Spark counts which groups of words follow each other; these counts, of bounded number, tell the states apart. Then come
+rounds of Baum-Welch, each task adding up its expected counts and Spark summing them. The likelihood of a text is
+exact: the forward recursion is scaled at every step and runs over the whole text.
 
 What executors hold is bounded by the number of symbols. The counts of rare words grow with the corpus, so they stay
 a table and meet the texts in a join.
@@ -25,14 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.common import saved
-from starloom.llm.mixing import uniform
 
 END = "\n"  # no word holds white space
 FREQUENT = 60_000
 ENDINGS = 2_048
 STATES = 8
-SAMPLE_TEXTS = 2_000
-SAMPLE_ROUNDS = 25
+GROUPED_WORDS = 448  # the most frequent words, each a group of its own while the states are told apart
+GROUPED_ENDINGS = 64
+GROUP_ROUNDS = 200
 ROUNDS = 2
 SEGMENT = 256
 SMOOTHING = 50.0
@@ -173,6 +173,59 @@ def _overall(model: Model) -> np.ndarray:
     return mass / mass.sum()
 
 
+def word_groups(model: Model) -> np.ndarray:
+    """The group of every symbol: frequent words and the end mark, which is last, alone, all others by ending."""
+    endings = GROUPED_WORDS + np.arange(ENDINGS) % GROUPED_ENDINGS
+    groups = np.concatenate((np.arange(len(model.counts)), endings))
+    for word, symbol in model.symbols.items():
+        if symbol >= GROUPED_WORDS:
+            groups[symbol] = endings[ending(word)]
+    groups[model.symbols[END.encode()]] = GROUPED_WORDS + GROUPED_ENDINGS
+    return groups
+
+
+def following_groups(texts: DataFrame, model: Model) -> np.ndarray:
+    """How often each group of words is followed by each other one, over all texts."""
+    shared = texts.sparkSession.sparkContext.broadcast((model, word_groups(model)))
+    size = GROUPED_WORDS + GROUPED_ENDINGS + 1
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, groups = shared.value
+        found = np.zeros(size * size, dtype=np.int64)
+        for batch in batches:
+            row = groups[np.concatenate([own.encode(text) for text in batch["text"]])] if len(batch) else groups[:0]
+            within = row[:-1] != size - 1  # nothing follows an end mark
+            found += np.bincount((row[:-1] * size + row[1:])[within], minlength=len(found))
+        places = np.flatnonzero(found)
+        yield pd.DataFrame({"place": places, "n": found[places]})
+
+    parts = texts.select("text").mapInPandas(count, "place int, n long")
+    summed = parts.groupBy("place").agg(F.sum("n").alias("n")).toPandas()  # at most one row per pair of groups
+    table = np.zeros(size * size)
+    table[summed["place"]] = summed["n"]
+    return table.reshape(size, size)
+
+
+def told_apart(follows: np.ndarray, states: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Chances of the states to follow each other, and of each group in each state, that explain neighbouring groups best.
+
+    Expectation maximisation over the counts of neighbours: every pair of groups comes from a pair of states.
+    """
+    seen = (follows.sum(axis=0) + follows.sum(axis=1) + 1)[:, None]
+    emit = seen * rng.uniform(0.5, 1.5, (len(follows), states))
+    emit /= emit.sum(axis=0)
+    both = rng.uniform(0.5, 1.5, (states, states))
+    both /= both.sum()
+    for _ in range(GROUP_ROUNDS):
+        ratio = follows / (emit @ both @ emit.T)
+        left, right = ratio @ emit @ both.T, ratio.T @ emit @ both
+        both = both * (emit.T @ ratio @ emit) + 0.1
+        both /= both.sum()
+        emit = emit * (left + right) + SMOOTHING * seen / seen.sum()
+        emit /= emit.sum(axis=0)
+    return both / both.sum(axis=1, keepdims=True), emit
+
+
 def train(texts: DataFrame, counts: DataFrame, states: int = STATES, rounds: int = ROUNDS, seed: int = 3) -> Model:
     """Fit a model to ``texts`` (``doc_id, text``) whose ``word_counts`` are given. Without texts it knows no word."""
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -188,17 +241,15 @@ def train(texts: DataFrame, counts: DataFrame, states: int = STATES, rounds: int
     for word, n in zip(top["word"], frequent):
         masses[ending(bytes(word))] -= n + 1
     model = Model(symbols, frequent, masses, int(total), int(types))
-    rng = np.random.default_rng(seed)
-    emit = _overall(model)[:, None] * rng.uniform(0.5, 1.5, (len(frequent) + ENDINGS, states))
-    follow = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
-    model = replace(model, start=np.full(states, 1 / states), follow=follow / follow.sum(axis=1, keepdims=True), emit=emit / emit.sum(axis=0))
+    overall = _overall(model)[:, None]
+    model = replace(model, start=np.full(states, 1 / states), follow=np.full((states, states), 1 / states), emit=np.repeat(overall, states, axis=1))
     if not total:
         return model
-    ends = int(frequent[symbols[END.encode()]]) if END.encode() in symbols else 1
-    sample = texts.where(uniform(F.col("doc_id"), seed) < SAMPLE_TEXTS / ends).select("text")
-    encoded = [model.encode(r["text"]) for r in sample.collect()]
-    for _ in range(SAMPLE_ROUNDS if encoded else 0):
-        model = updated(model, *expected_counts(model, encoded))
+    groups = word_groups(model)
+    follow, emit = told_apart(following_groups(texts, model), states, np.random.default_rng(seed))
+    # within its group, a symbol's chance follows its share of all words
+    emit = emit[groups] * overall / np.bincount(groups, weights=overall[:, 0], minlength=len(emit))[groups][:, None]
+    model = replace(model, follow=follow, emit=emit / emit.sum(axis=0))
     for _ in range(rounds):
         model = updated(model, *_expected_everywhere(texts, model))
     return model

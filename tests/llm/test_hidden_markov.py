@@ -8,6 +8,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm import hidden_markov as hmm
 from starloom.llm.queries import document_likelihoods
@@ -70,3 +71,18 @@ def test_odd_and_missing_texts(spark, odd_docs, no_docs, monkeypatch):
         rows = hmm.with_likelihoods(odd_docs, counts, model).collect()
         assert len(rows) == odd_docs.count() and all(r["score"] < 0 or r["n_tokens"] == 1 for r in rows)
     assert hmm.with_likelihoods(no_docs, counts, model).count() == 0
+
+
+def test_every_text_tells_the_states_apart(spark):
+    """Word order in a single text among many counts, though it leaves the word counts alone."""
+    ids = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    models = []
+    for other in ("a b a b", "b b a a"):
+        texts = ids.withColumn("text", F.when(F.col("doc_id") == 7, other).otherwise("a b a b"))
+        models.append(hmm.train(texts, hmm.word_counts(texts), rounds=0))
+        follows = hmm.following_groups(texts, models[-1])
+        a, b, end = hmm.word_groups(models[-1])[[models[-1].symbols[w] for w in (b"a", b"b", b"\n")]]
+        changed = other != "a b a b"
+        assert follows[[a, b, a, b, b, end], [b, a, a, b, end, a]].tolist() == [
+            40_000 - 2 * changed, 20_000, changed, changed, 20_000 - changed, 0]
+    assert not np.array_equal(models[0].follow, models[1].follow)
