@@ -63,18 +63,24 @@ def time_parts(df: DataFrame, col: str) -> DataFrame:
     return df.withColumns(time_part_columns(col))
 
 
+def distinct_epochs(instants: DataFrame, col: str = "instant") -> DataFrame:
+    """The distinct epoch seconds among ``instants[col]`` as column ``epoch``, NULLs dropped."""
+    return instants.where(F.col(col).isNotNull()).select(epoch_seconds(col).alias("epoch")).distinct()
+
+
+def epochs_to_time_rows(epochs: DataFrame) -> DataFrame:
+    """The time-dimension row of every epoch second."""
+    p = time_part_columns("_ts")
+    return epochs.select("epoch", epoch_to_instant("epoch").alias("_ts")).select(
+        "epoch", *[p[k].alias(k) for k in ("year", "month", "day", "hour", "minute", "second")])
+
+
 def instants_to_time_rows(instants: DataFrame, col: str = "instant") -> DataFrame:
     """One time-dimension row per distinct epoch second among ``instants[col]`` (NULLs dropped).
 
-    Parts are those of the floored instant, so they are computed after deduplication from any one
-    instant of the second; all instants of a second share them.
+    Only the seconds are shuffled; their parts are computed afterwards.
     """
-    parts = time_part_columns(col)
-    rows = (instants.where(F.col(col).isNotNull())
-            .select(parts["epoch"].alias("epoch"), as_instant(col).alias("_ts"))
-            .groupBy("epoch").agg(F.min("_ts").alias("_ts")))
-    p = time_part_columns("_ts")
-    return rows.select("epoch", *[p[k].alias(k) for k in ("year", "month", "day", "hour", "minute", "second")])
+    return epochs_to_time_rows(distinct_epochs(instants, col))
 
 
 def interval_end(start: str | Column, seconds: str | Column) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.timeparts import (
-    epoch_seconds, epoch_to_date, instants_to_time_rows, opening_intervals as with_intervals, total_months)
+    distinct_epochs, epoch_seconds, epoch_to_date, epochs_to_time_rows, instants_to_time_rows,
+    opening_intervals as with_intervals, total_months)
 from starloom.operators.keys import lookup_surrogates
 from starloom.operators.relational import first_per_key, insert_if_absent as keyed_insert
 from starloom.operators.scd import exclude_covered
@@ -62,9 +63,9 @@ def build_time_dimension(spark: SparkSession, root: str, existing: DataFrame | N
 def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
     """Booking seconds of snapshot 1, then those of snapshot 2 inserted where the key is new."""
     src = Sources(spark, root)
-    target = instants_to_time_rows(_instants(src.snapshot("reservation", 1), "booking_time"))
-    rows = instants_to_time_rows(_instants(src.snapshot("reservation", 2), "booking_time"))
-    return keyed_insert(target.select(*TIME_COLUMNS), rows.select(*TIME_COLUMNS), ["epoch"])
+    target, rows = [distinct_epochs(_instants(src.snapshot("reservation", s), "booking_time")) for s in SNAPSHOTS]
+    # the parts follow from the key, so only keys are inserted
+    return epochs_to_time_rows(keyed_insert(target, rows, ["epoch"])).select(*TIME_COLUMNS)
 
 
 def opening_intervals(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.flags import present, truthy
 from starloom.functions.timeparts import (
-    epoch_seconds, epoch_to_instant, instants_to_time_rows, opening_intervals, zoneless)
+    distinct_epochs, epoch_seconds, epoch_to_instant, epochs_to_time_rows, opening_intervals, zoneless)
 from starloom.operators.conform import denormalize_activity, denormalize_visitor
 from starloom.operators.intervals import version_at, version_history
 from starloom.operators.keys import assign_surrogates, current_version, lookup_surrogates, translate_keys
@@ -113,8 +113,7 @@ class StarRun:
     def add_instants(self, instants: DataFrame) -> None:
         """Append the time rows of unseen instants (column ``instant``); existing rows never change."""
         dim = self.warehouse.read("dim_time")
-        rows = instants_to_time_rows(instants, "instant")
-        self.warehouse.append("dim_time", new_keys(dim, rows, ["epoch"]))
+        self.warehouse.append("dim_time", epochs_to_time_rows(new_keys(dim, distinct_epochs(instants), ["epoch"])))
 
     # --- dimensions --------------------------------------------------------------------------
 

@@ -11,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions import similarity as S
-from starloom.functions.timeparts import opening_intervals, time_parts, total_months
+from starloom.functions.timeparts import instants_to_time_rows, opening_intervals, time_parts, total_months
 from starloom.operators import keys as K
 from starloom.operators import matching as M
 from starloom.operators import quality as Q
 from starloom.operators.relational import first_per_key, insert_if_absent, replace_bridge_groups
 from starloom.operators.scd import close_validity, drop_unchanged_versions, exclude_covered, scd_load
+from starloom.plans import facts
+from tests.conftest import data_dir
 
 T1, T2, T3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
 
@@ -199,6 +201,18 @@ def test_insert_if_absent_existing_row_wins(spark):
     assert sorted(insert_if_absent(target, rows, ["k"]).collect()) == [(1, "old"), (2, "a")]
 
 
+def test_new_seconds_are_found_by_their_keys_alone(spark):
+    """Calendar parts follow from the key, so no aggregate holds them."""
+    plan = facts.insert_if_absent(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and "first(" not in plan and "min(" not in plan
+
+
+def test_time_rows_of_early_and_fractional_instants(spark):
+    moments = [dt.datetime(1969, 12, 31, 23, 59, 59, 500_000), dt.datetime(1969, 12, 31, 23, 59, 59), dt.datetime(2024, 2, 29, 1, 2, 3), None]
+    rows = spark.createDataFrame([(m,) for m in moments], "instant timestamp_ntz")
+    assert sorted(map(tuple, instants_to_time_rows(rows).collect())) == [(-1, 1969, 12, 31, 23, 59, 59), (1709168523, 2024, 2, 29, 1, 2, 3)]
+
+
 def test_replace_bridge_groups(spark):
     bridge = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n")], "sk long, link string")
     links = spark.createDataFrame([(1, "d"), (None, "m")], "sk long, link string")
