@@ -16,19 +16,22 @@ def nearest_places(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     lower case and without outer spaces. A missing town or zip code is not compared; with both missing there is no distance.
 
     Each different wrong combination, not each row, meets the whole lookup, which is a country's postal table and
-    doesn't grow with the rows.
+    doesn't grow with the rows. It meets it as one list, so no pair of a combination and an entry is ever sorted or kept.
     """
     known = lookup.select("zipcode", F.col("city").alias("municipality"))
     wrong = rows.join(known, PLACE, "left_anti")
     town = lambda c: F.lower(F.trim(F.col(c)))
     compared = wrong.select(*PLACE).distinct().where(F.col("zipcode").isNotNull() | (F.coalesce(town("municipality"), F.lit("")) != ""))
     apart = lambda a, b: F.coalesce(F.levenshtein(a, b), F.lit(0))
-    pairs = compared.crossJoin(lookup.select(F.col("zipcode").alias("_zip"), F.col("city").alias("_city")))
-    distance = (apart(F.nullif(town("municipality"), F.lit("")), town("_city"))
-                + apart(F.col("zipcode").cast("string"), F.col("_zip").cast("string")))
-    by_distance = pairs.withColumn("distance", distance).groupBy(*PLACE, "distance").agg(
-        F.count(F.lit(1)).alias("candidates"), F.min(F.struct("_zip", "_city")).alias("entry"))
-    nearest = by_distance.groupBy(*PLACE).agg(F.min(F.struct("distance", "candidates", "entry")).alias("n"))
+    entries = lookup.agg(F.collect_list(F.struct(
+        F.col("zipcode").alias("_zip"), F.col("city").alias("_city"), F.col("zipcode").cast("string").alias("digits"),
+        town("city").alias("town"))).alias("entries"))
+    both = compared.withColumns({"town": F.nullif(town("municipality"), F.lit("")), "digits": F.col("zipcode").cast("string")}).crossJoin(
+        F.broadcast(entries))
+    distances = both.withColumn("distances", F.transform("entries", lambda e: apart(F.col("town"), e.town) + apart(F.col("digits"), e.digits)))
+    nearest = distances.withColumn("distance", F.array_min("distances")).where(F.col("distance").isNotNull()).select(*PLACE, F.struct(
+        "distance", (F.size("distances") - F.size(F.array_remove("distances", F.col("distance")))).cast("long").alias("candidates"),
+        F.get("entries", (F.array_position("distances", F.col("distance")) - 1).cast("int")).alias("entry")).alias("n"))
     nearest = nearest.select(*[F.col(c).alias(f"_{c}") for c in PLACE], "n")
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PLACE]
     only = lambda c: F.when(F.col("n.candidates") == 1, F.col(f"n.entry.{c}"))

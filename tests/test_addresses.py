@@ -55,3 +55,9 @@ def test_missing_parts_and_ties(spark):
     got = nearest_places(spark.createDataFrame(rows, "id int, zipcode int, municipality string"),
                          spark.createDataFrame(lookup, "zipcode int, city string")).collect()
     assert {r["id"]: tuple(r)[3:] for r in got} == {i: plain_repair(z, m, lookup) for i, z, m in rows if i != 8}
+
+
+def test_pairs_with_the_lookup_are_never_sorted(spark):
+    rows = spark.createDataFrame([(1, 9001, "Gent")], "id int, zipcode int, municipality string")
+    found = nearest_places(rows, spark.createDataFrame([(9000, "Gent")], "zipcode int, city string"))
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
