@@ -41,15 +41,15 @@ def booking_versions(bookings: DataFrame, cars: DataFrame, models: DataFrame, br
                      classes: DataFrame) -> DataFrame:
     """One candidate version per vehicle and age in months: its earliest booking and attributes.
 
-    Bookings and vehicles grow with the fleet and are joined by a shuffle; models, brands and classes are
-    broadcast once a row count shows they are small.
+    Vehicles get their model, brand and class first, because they are far fewer than bookings. Bookings are then shuffled
+    once, by vehicle and without any attributes.
     """
-    chain = flatten_snowflake(bookings, [
-        (cars, ["carid"], {}),
+    vehicles = flatten_snowflake(cars, [
         (models.withColumnRenamed("name", "model_name"), ["modelid"], {}),
         (brands, ["brandid"], {}),
         (classes.withColumnRenamed("name", "class_name"), ["classid"], {}),
     ])
+    chain = flatten_snowflake(bookings, [(vehicles, ["carid"], {})])
     rows = chain.select(
         F.col("carid").alias(KEY),
         total_months("date_inservice", "date_booking").alias("car_age_in_months"),
@@ -66,11 +66,15 @@ def booking_versions(bookings: DataFrame, cars: DataFrame, models: DataFrame, br
 
 def load_event_dated_dimension(dim: DataFrame, bookings: DataFrame, cars: DataFrame, models: DataFrame,
                                brands: DataFrame, classes: DataFrame) -> DataFrame:
-    """The vehicle dimension after adding the versions that ``bookings`` imply to the stored ``dim``."""
+    """The vehicle dimension after adding the versions that ``bookings`` imply to the stored ``dim``.
+
+    Every join and window goes by vehicle alone, so the candidates stay where the join with the bookings put them.
+    """
     candidates = booking_versions(bookings, cars, models, brands, classes)
     stored = dim.select(*COLUMNS)
     fresh = exclude_covered(candidates, stored, KEY, START, START, END)
-    fresh = fresh.join(stored.select(KEY, START), [KEY, START], "left_anti")
-    stacked = stored.drop(END, "last_version").unionByName(fresh.select(*stored.drop(END, "last_version").columns))
+    # a stored start is a closed period of one day
+    fresh = exclude_covered(fresh, stored.select(KEY, START, F.col(START).alias(END)), KEY, START, START, END)
+    stacked = stored.drop(END, "last_version").repartition(KEY).unionByName(fresh.select(*stored.drop(END, "last_version").columns))
     kept = drop_unchanged_versions(stacked, KEY, TRACKED, START)
     return flag_current(close_validity(kept, KEY, START, END), END).select(*COLUMNS)
