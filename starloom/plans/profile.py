@@ -20,7 +20,8 @@ def column_profile(rows: DataFrame, by: str) -> DataFrame:
     """``by, column_name`` and the counts and extremes of every other column, for each value of ``by``.
 
     Values are compared in their own types and then written as text. Different values are counted exactly: they are
-    shuffled by value, so a frequent one costs no more than a rare one.
+    shuffled by value, so a frequent one costs no more than a rare one. Each column is taken by itself, so a task holds
+    the different values of one column at most, never those of all.
     """
     columns = [f for f in rows.schema.fields if f.name != by]
 
@@ -28,14 +29,21 @@ def column_profile(rows: DataFrame, by: str) -> DataFrame:
         return F.count_if(F.trim(field.name) == "") if field.dataType.simpleString() == "string" else F.lit(0)
 
     measures = [m for f in columns for m in (
-        F.count_if(F.col(f.name).isNull()).alias(f"nulls_{f.name}"), blanks(f).cast("long").alias(f"blanks_{f.name}"),
-        F.count_distinct(f.name).alias(f"distinct_{f.name}"), F.min(f.name).alias(f"min_{f.name}"), F.max(f.name).alias(f"max_{f.name}"))]
-    wide = rows.groupBy(by).agg(F.count(F.lit(1)).alias("row_count"), *measures)
-    listed = F.array(*[F.struct(
-        F.lit(f.name).alias("column_name"), F.col("row_count"), F.col(f"nulls_{f.name}").alias("nulls"),
-        F.col(f"blanks_{f.name}").alias("blanks"), F.col(f"distinct_{f.name}").alias("distinct_values"),
-        as_text(wide, f"min_{f.name}").alias("smallest"), as_text(wide, f"max_{f.name}").alias("largest")) for f in columns])
-    return wide.select(by, F.explode(listed).alias("c")).select(by, "c.*")
+        F.count_if(F.col(f.name).isNull()).alias(f"nulls_{f.name}"), blanks(f).cast("long").alias(f"blanks_{f.name}"))]
+    counts = rows.groupBy(by).agg(F.count(F.lit(1)).alias("row_count"), *measures)
+    listed = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col("row_count"), F.col(f"nulls_{f.name}").alias("nulls"),
+                                F.col(f"blanks_{f.name}").alias("blanks")) for f in columns])
+    values = reduce(DataFrame.unionByName, [value_range(rows, by, f.name) for f in columns])
+    return counts.select(by, F.explode(listed).alias("c")).select(by, "c.*").join(values, [by, "column_name"], "left").fillna(
+        0, ["distinct_values"])
+
+
+def value_range(rows: DataFrame, by: str, column: str) -> DataFrame:
+    """``by, column_name, distinct_values, smallest, largest`` of one column; no row where it has only NULLs."""
+    different = rows.where(F.col(column).isNotNull()).select(by, column).distinct()
+    found = different.groupBy(by).agg(F.count(F.lit(1)).alias("distinct_values"), F.min(column).alias("_min"), F.max(column).alias("_max"))
+    return found.select(by, F.lit(column).alias("column_name"), "distinct_values", as_text(found, "_min").alias("smallest"),
+                        as_text(found, "_max").alias("largest"))
 
 
 def orphans(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:

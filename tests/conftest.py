@@ -46,3 +46,8 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-tests-"))
     yield session
     session.stop()
+
+
+def plan_of(df) -> str:
+    """The physical plan of a frame, as planned before it runs."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -11,7 +11,7 @@ from starloom.operators.intervals import minutes_between, stretches_by_day
 from starloom.plans import profile, usage
 from starloom.plans.tourism import Sources
 from starloom.sources.schemas import SOURCE_SCHEMAS
-from tests.conftest import data_dir
+from tests.conftest import data_dir, plan_of
 
 DAY = dt.timedelta(days=1)
 
@@ -81,3 +81,12 @@ def test_profile_of_every_column(spark):
                               len(set(values)), low, high, sum(v not in known for v in values) if owner not in (None, name) else None))
     got = [tuple(r) for r in profile.profile_snapshots(spark, root).collect()]
     assert len(got) == len(expected) and set(got) == expected
+
+
+def test_no_task_holds_the_values_of_several_columns(spark):
+    rows = spark.createDataFrame([(1, "a", 3), (1, None, 3), (2, " ", None)], "snapshot int, word string, n long")
+    found = profile.column_profile(rows, "snapshot")
+    assert "Expand" not in plan_of(found)
+    assert {tuple(r) for r in found.collect()} == {
+        (1, "word", 2, 1, 0, 1, "a", "a"), (1, "n", 2, 0, 0, 1, "3", "3"),
+        (2, "word", 1, 0, 1, 1, " ", " "), (2, "n", 1, 1, 0, 0, None, None)}
