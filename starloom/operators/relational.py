@@ -51,20 +51,28 @@ def repeat_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     return counts.where(F.col("rows_before") != F.col("rows_after"))
 
 
+#: Pairs of items that one task counts; their hash table then takes some 100 MB.
+PAIRS_PER_TASK = 1_000_000
+
+
 def most_similar(pairs: DataFrame, member: str, item: str, most: int) -> DataFrame:
     """``item, rank, other_item, shared, similarity``: for each item the ``most`` others that share most of its members.
 
-    ``pairs`` has one row per member and item, and is read three times. Similarity is the number of members of both items
+    ``pairs`` has one row per member and item, and is read four times. Similarity is the number of members of both items
     over the number of members of either; equal ones go by the smaller other item. Items that share no member have no
     rows. Pairs of items are counted within each task before they are shuffled, so an item with very many members costs no
-    more than its number of partners.
+    more than its number of partners. Members are spread by the number of pairs they make, not by their rows, so the memory
+    of a task does not grow with the table.
     """
-    other, left, right = f"other_{item}", pairs.alias("a"), pairs.alias("b")
+    made = pairs.groupBy(member).agg(F.count(F.lit(1)).alias("_n")).agg(F.sum(F.col("_n") * (F.col("_n") - 1) / 2)).first()[0]
+    tasks = int((made or 0) // PAIRS_PER_TASK) + 1
+    spread = pairs.repartition(tasks, member)
+    other, left, right = f"other_{item}", spread.alias("a"), spread.alias("b")
     both = left.join(right, (F.col(f"a.{member}") == F.col(f"b.{member}")) & (F.col(f"a.{item}") < F.col(f"b.{item}")))
     shared = both.groupBy(F.col(f"a.{item}").alias("_a"), F.col(f"b.{item}").alias("_b")).agg(F.count(F.lit(1)).alias("shared"))
     sizes = pairs.groupBy(item).agg(F.count(F.lit(1)).alias("_n"))
     for side in ("_a", "_b"):
-        shared = shared.join(sizes.select(F.col(item).alias(side), F.col("_n").alias(f"_n{side}")), side)
+        shared = shared.repartition(tasks, side).join(sizes.select(F.col(item).alias(side), F.col("_n").alias(f"_n{side}")), side)
     scored = shared.withColumn("similarity", F.col("shared") / (F.col("_n_a") + F.col("_n_b") - F.col("shared")))
     ways = F.explode(F.array(F.struct(F.col("_a").alias(item), F.col("_b").alias(other)), F.struct(F.col("_b").alias(item), F.col("_a").alias(other))))
     best = Window.partitionBy(item).orderBy(F.col("similarity").desc(), F.col(other))

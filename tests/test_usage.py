@@ -8,12 +8,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from starloom.operators import relational
 from starloom.operators.intervals import totals_within, version_at, version_history
 from starloom.operators.scd import attribute_changes
 from starloom.plans import dimensions, duplicates, usage
 from starloom.plans.tourism import ACTIVITY_TRACKED_NAMES, StarRun, Sources
 from starloom.sources.schemas import INDICATORS
-from tests.conftest import data_dir
+from tests.conftest import data_dir, plan_of
 
 BOTH = pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 
@@ -214,3 +215,12 @@ def test_co_booked_activities(spark, folder):
         others = [(-len(mine & b) / len(mine | b), other, len(mine & b)) for other, b in bookers.items() if other != a and mine & b]
         expected.update((a, rank, other, shared, -value) for rank, (value, other, shared) in enumerate(sorted(others)[:10], 1))
     assert rows_of(usage.co_booked_activities(spark, root)) == expected
+
+
+def test_tasks_are_counted_by_the_pairs_they_make(spark, monkeypatch):
+    pairs = spark.createDataFrame([(m, i) for m in range(6) for i in range(m)], "member long, item long").localCheckpoint()
+    whole = {tuple(r) for r in relational.most_similar(pairs, "member", "item", 3).collect()}
+    monkeypatch.setattr(relational, "PAIRS_PER_TASK", 2)
+    spread = relational.most_similar(pairs, "member", "item", 3)
+    assert "REPARTITION_BY_NUM" in plan_of(spread) and ", 11)" in plan_of(spread)  # 20 pairs, two a task
+    assert whole and {tuple(r) for r in spread.collect()} == whole
