@@ -133,6 +133,7 @@ def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[
     * ``overwrite`` columns take the batch value on every version of a key in the batch (SCD1).
     * A candidate equal in ``tracked`` to the key's newest stored version is dropped (SCD2).
     * Periods are closed at the next surviving start.
+    * An empty dimension takes the batch as it is, without a shuffle.
     * Without ``overwrite`` columns a closed version can't change, so closed versions are neither shuffled nor sorted.
     * Candidates get surrogate keys above every stored one, offset by natural key, so existing keys
       never change and the keys do not depend on partitioning; dropped candidates leave gaps.
@@ -145,7 +146,7 @@ def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[
     if most is not None and most > 1:
         raise ValueError(f"batch repeats {key} {repeated}")
     stamp = zoneless(load_ts)
-    later, same = dim.agg(F.count_if(F.col(start) > stamp), F.count_if(F.col(start) == stamp)).first()
+    versions, later, same = dim.agg(F.count(F.lit(1)), F.count_if(F.col(start) > stamp), F.count_if(F.col(start) == stamp)).first()
     if later:
         raise ValueError(f"the dimension holds versions later than {load_ts}")
     if same and dim.where(F.col(start) == stamp).join(batch.select(key), key, "left_semi").limit(1).count():
@@ -153,6 +154,8 @@ def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[
     cand = batch.withColumns({start: stamp,
                               end: F.lit(None).cast("timestamp_ntz")})
     cand = offset_surrogates(cand, dim, sk, key, bounds=(low, high))
+    if not versions:
+        return _counted(cand.select(*columns).withColumns({"_new": F.lit(True), "_stored": F.lit(False), "_drop": F.lit(False)}), columns)
     stored = dim.select(*columns).withColumn("_new", F.lit(False))
     changeable = stored if overwrite else stored.where(F.col(end).isNull())
     stacked = changeable.unionByName(cand.select(*columns).withColumn("_new", F.lit(True)))
@@ -174,6 +177,11 @@ def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[
     if not overwrite:
         closed = stored.where(F.col(end).isNotNull())
         staged = staged.unionByName(closed.withColumns({"_stored": F.lit(True), "_drop": F.lit(False)}))
+    return _counted(staged, columns)
+
+
+def _counted(staged: DataFrame, columns: list[str]) -> LoadResult:
+    """The kept versions of a load, and the counts that writing them yields."""
     counts = Observation()
     staged = staged.observe(
         counts, F.count_if(~F.col("_new")).alias("rows_before"), F.count_if(F.col("_new")).alias("inserted"),

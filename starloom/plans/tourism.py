@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.flags import present, truthy
 from starloom.functions.timeparts import (
-    distinct_epochs, epoch_seconds, epoch_to_instant, epochs_to_time_rows, opening_intervals, zoneless)
+    distinct_epochs, epoch_seconds, epochs_to_time_rows, opening_intervals, zoneless)
 from starloom.operators.conform import denormalize_activity, denormalize_visitor
 from starloom.operators.intervals import version_at, version_history
 from starloom.operators.keys import assign_surrogates, current_version, lookup_surrogates, translate_keys
@@ -112,8 +112,12 @@ class StarRun:
 
     def add_instants(self, instants: DataFrame) -> None:
         """Append the time rows of unseen instants (column ``instant``); existing rows never change."""
+        self.add_seconds(distinct_epochs(instants))
+
+    def add_seconds(self, epochs: DataFrame) -> None:
+        """Append the time rows of unseen epoch seconds (column ``epoch``, no NULLs)."""
         dim = self.warehouse.read("dim_time")
-        self.warehouse.append("dim_time", epochs_to_time_rows(new_keys(dim, distinct_epochs(instants), ["epoch"])))
+        self.warehouse.append("dim_time", epochs_to_time_rows(new_keys(dim, epochs, ["epoch"])))
 
     # --- dimensions --------------------------------------------------------------------------
 
@@ -186,7 +190,7 @@ class StarRun:
     def _load_visitor_batch(self, snapshot: int, joined: DataFrame, dim: DataFrame | None = None) -> DataFrame:
         batch = self._staged("visitor_batch", visitor_candidates(joined))
         # times first: if the load breaks off between the two writes, running it again adds what is missing
-        self.add_instants(batch.select(epoch_to_instant("birthdate_time_id").alias("instant")))
+        self.add_seconds(batch.select(F.col("birthdate_time_id").alias("epoch")).where(F.col("epoch").isNotNull()))
         return self._load("dim_visitor", batch, "visitor_id", "visitor_sk", VISITOR_TRACKED,
                           VISITOR_OVERWRITTEN, snapshot, DIM_VISITOR, dim)
 
@@ -233,8 +237,13 @@ class StarRun:
         the survivor was itself merged into in this snapshot.
         """
         rows = self.sources.snapshot("reservation", snapshot)
-        if not remap or not self.warehouse.exists("skipped_visitors"):
-            return rows
+        targets = self.merge_targets(snapshot) if remap else None
+        return rows if targets is None else translate_keys(rows, targets, "visitor_id", "old_visitor_id", "merged_into")
+
+    def merge_targets(self, snapshot: int) -> DataFrame | None:
+        """``old_visitor_id, merged_into`` for every visitor whose bookings go to a survivor; None before any merge."""
+        if not self.warehouse.exists("skipped_visitors"):
+            return None
         skipped = self.warehouse.read("skipped_visitors").where(F.col("snapshot") <= snapshot)
         final = skipped.where(F.col("snapshot") == snapshot).drop("snapshot")
         loaded = self.warehouse.read("dim_visitor").select("visitor_id")
@@ -244,8 +253,7 @@ class StarRun:
         now = final.select(F.col("visitor_id").alias("merged_into"), F.col("merged_into").alias("now"))
         earlier = earlier.join(now, "merged_into", "left").select(
             "visitor_id", F.coalesce("now", "merged_into").alias("merged_into"))
-        targets = final.unionByName(earlier).withColumnRenamed("visitor_id", "old_visitor_id")
-        return translate_keys(rows, targets, "visitor_id", "old_visitor_id", "merged_into")
+        return final.unionByName(earlier).withColumnRenamed("visitor_id", "old_visitor_id")
 
     def newest(self, table: str, key: str, carry: list[str], attributes: str = "newest") -> DataFrame:
         """One version per key, written before it is joined.
@@ -256,31 +264,47 @@ class StarRun:
         return self.warehouse.replace(f"{attributes}_{table}", current_version(
             self.warehouse.read(table), key, carry, attributes=attributes))
 
-    def fact_rows(self, rows: DataFrame, attributes: str = "newest") -> DataFrame:
-        """Look up the activity and visitor versions of each booking and shape the fact row."""
+    def survivor_versions(self, visitor: DataFrame, targets: DataFrame) -> DataFrame:
+        """``visitor`` keyed by every id that bookings may name: merged ids have their survivor's version.
+
+        Ids are far fewer than bookings, so they are translated here and the bookings are shuffled by visitor only once.
+        """
+        ids = visitor.select("visitor_id").unionByName(targets.select(F.col("old_visitor_id").alias("visitor_id"))).distinct()
+        final = translate_keys(ids.withColumn("_booked_as", F.col("visitor_id")), targets, "visitor_id", "old_visitor_id", "merged_into")
+        found = lookup_surrogates(final, visitor, "visitor_id", {c: c for c in visitor.columns if c != "visitor_id"})
+        return self.warehouse.replace("survivor_versions", found.drop("visitor_id").withColumnRenamed("_booked_as", "visitor_id"))
+
+    def fact_rows(self, rows: DataFrame, attributes: str = "newest", targets: DataFrame | None = None) -> DataFrame:
+        """Look up the visitor and activity versions of each booking and shape the fact row.
+
+        With ``targets``, bookings of merged visitors get the version of the survivor. Activities come last: their text
+        is then never shuffled with the bookings, and the facts of an activity are stored together.
+        """
         activity = self.newest("dim_activity", "activity_id", ["activity_sk", "address_zipcode", "activity_type"], attributes)
         visitor = self.newest("dim_visitor", "visitor_id", ["visitor_sk", "address_zipcode"], attributes)
-        out = lookup_surrogates(rows, activity, "activity_id",
+        if targets is not None:
+            visitor = self.survivor_versions(visitor, targets)
+        out = rows.select("visitor_id", "activity_id", epoch_seconds("booking_period_start").alias("booking_start_time_id"),
+                          epoch_seconds("booking_time").alias("booking_time_id"), "attendees")
+        out = lookup_surrogates(out, visitor, "visitor_id",
+                                {"visitor_sk": "visitor_sk", "address_zipcode": "zipcode_from"}).drop("visitor_id")
+        out = lookup_surrogates(out, activity, "activity_id",
                                 {"activity_sk": "activity_sk", "address_zipcode": "zipcode_to",
                                  "activity_type": "activity_type"})
-        out = lookup_surrogates(out, visitor, "visitor_id",
-                                {"visitor_sk": "visitor_sk", "address_zipcode": "zipcode_from"})
-        return out.select("activity_sk", "visitor_sk",
-                          epoch_seconds("booking_period_start").alias("booking_start_time_id"),
-                          epoch_seconds("booking_time").alias("booking_time_id"),
+        return out.select("activity_sk", "visitor_sk", "booking_start_time_id", "booking_time_id",
                           "attendees", "zipcode_from", "zipcode_to", "activity_type")
 
     def load_reservations(self, snapshot: int, remap: bool = False, mode: str = "replace") -> DataFrame:
         """Rebuild (or, with ``mode="append"``, extend) the fact from one snapshot's bookings."""
-        rows = self.reservation_rows(snapshot, remap)
-        facts = self.fact_rows(rows)
+        targets = self.merge_targets(snapshot) if remap else None
+        facts = self.fact_rows(self.reservation_rows(snapshot), targets=targets)
         if mode == "append":
             facts = self.warehouse.append("fact_reservation", facts)
         else:
             facts = self.warehouse.replace("fact_reservation", facts)
         # from the written fact, so the bookings are read once
         times = facts.select(F.explode(F.array("booking_time_id", "booking_start_time_id")).alias("epoch"))
-        self.add_instants(times.select(epoch_to_instant("epoch").alias("instant")))
+        self.add_seconds(times.where(F.col("epoch").isNotNull()))
         return facts
 
     def history(self, table: str, key: str, carry: list[str]) -> DataFrame:

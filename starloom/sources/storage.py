@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 from starloom.sources.schemas import STAR_TABLES
 
+#: Every load writes whole tables, and this takes about a quarter less space than Spark's default.
+COMPRESSION = "zstd"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -65,7 +68,7 @@ class Warehouse:
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 1
         path = f"{self._table_dir(name)}/v={nxt:06d}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
         self._written.append((name, path))
         return self.spark.read.parquet(path)
 
@@ -74,7 +77,7 @@ class Warehouse:
         path = self.current_path(name)
         if path is None:
             return self.replace(name, df)
-        df.write.mode("append").parquet(path)
+        df.write.mode("append").parquet(path, compression=COMPRESSION)
         return self.spark.read.parquet(path)
 
     def drop_replaced(self) -> list[str]:

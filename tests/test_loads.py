@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions.timeparts import epoch_seconds, epoch_to_instant, total_months
+from starloom.operators.scd import scd_load
 from starloom.plans import audits, dimensions, duplicates, facts
 from starloom.plans.tourism import StarRun
 from starloom.session import scratch_folder
 from starloom.sources.storage import Warehouse
-from tests.conftest import data_dir
+from tests.conftest import data_dir, plan_of
 
 ZONES = ("UTC", "America/New_York", "Europe/Brussels")
 
@@ -93,3 +94,22 @@ def test_flagship_counts_every_booking_in_its_month_and_type(spark):
     months = rows.assign(m=[str(m)[:7] for m in rows.month]).groupby("m")[["attendees", "bookings"]].sum()
     assert {m: (int(r.attendees), int(r.bookings)) for m, r in months.iterrows()} == wanted
     assert set(rows.activity_type.dropna()) <= set(types.values())
+
+
+def test_the_first_load_of_a_dimension_shuffles_nothing(spark):
+    batch = spark.createDataFrame([(7, "a", "x"), (9, None, "y")], "id long, street string, name string")
+    empty = spark.createDataFrame([], "sk long, id long, validity_start timestamp_ntz, validity_end timestamp_ntz, street string, name string")
+    loaded = scd_load(empty, batch, "id", "sk", ["street"], ["name"], dt.datetime(2024, 1, 1), empty.columns)
+    assert "Exchange" not in plan_of(loaded.dimension)
+    assert {(r.sk, r.id, r.validity_end, r.street, r.name) for r in loaded.dimension.collect()} == {(1, 7, None, "a", "x"), (3, 9, None, None, "y")}
+    assert loaded.audit() == {"rows_before": 0, "inserted": 2, "after_insert": 2, "deleted": 0, "final": 2, "updated": 0}
+
+
+def test_bookings_of_merged_visitors_get_the_survivors_version_in_one_lookup(spark):
+    run = StarRun.fresh(spark, data_dir("odd"))
+    for snapshot in (1, 2):
+        run.load_activities(snapshot)
+        run.load_visitors(snapshot, deduplicate=True)
+    translated = run.fact_rows(run.reservation_rows(2, remap=True))
+    at_once = run.fact_rows(run.reservation_rows(2), targets=run.merge_targets(2))
+    assert at_once.count() > 0 and at_once.exceptAll(translated).count() == translated.exceptAll(at_once).count() == 0
