@@ -209,13 +209,13 @@ def remap_conservation(spark: SparkSession, root: str) -> DataFrame:
 def attendees_by_type_region_month(spark: SparkSession, root: str) -> DataFrame:
     """Attendees and bookings per activity type, tourist region and booking month over the cleaned star.
 
-    The aggregate has few groups (types x regions x months), so partial aggregation shrinks every task's
-    output to at most that many rows before the shuffle, whatever the skew of the bookings.
+    Facts are summed per activity version and month before they meet the regions. The facts of an activity are stored
+    together, so each task sums most of them before anything is shuffled, whatever the skew of the bookings.
     """
     run, facts = _fact_load(spark, root, cleaned=True, remap=True)
     regions = run.warehouse.read("dim_activity").select("activity_sk", "tourist_region")
     month = F.trunc(epoch_to_date("booking_time_id"), "month")
-    joined = facts.join(regions, "activity_sk", "left")
-    return joined.groupBy("activity_type", "tourist_region", month.alias("month")).agg(
-        F.coalesce(F.sum("attendees"), F.lit(0)).cast("long").alias("attendees"),
-        F.count(F.lit(1)).alias("bookings"))
+    monthly = facts.groupBy("activity_sk", "activity_type", month.alias("month")).agg(
+        F.sum("attendees").alias("attendees"), F.count(F.lit(1)).alias("bookings"))
+    return monthly.join(regions, "activity_sk", "left").groupBy("activity_type", "tourist_region", "month").agg(
+        F.coalesce(F.sum("attendees"), F.lit(0)).cast("long").alias("attendees"), F.sum("bookings").alias("bookings"))
