@@ -68,6 +68,21 @@ def distinct_epochs(instants: DataFrame, col: str = "instant") -> DataFrame:
     return instants.where(F.col(col).isNotNull()).select(epoch_seconds(col).alias("epoch")).distinct()
 
 
+def unseen_epochs(epochs: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct epoch seconds of ``epochs`` that ``stored`` lacks; both have them as column ``epoch``, without NULLs.
+
+    Seconds are shuffled as sets, one for each span of 2^14 seconds, in which a second takes two bytes.
+    """
+    def spans(df: DataFrame, name: str) -> DataFrame:
+        place = F.col("epoch").bitwiseAND(F.lit((1 << 14) - 1)).cast("short")
+        return df.groupBy(F.shiftright("epoch", 14).alias("_span")).agg(F.collect_set(place).alias(name))
+
+    both = spans(epochs, "_found").join(spans(stored, "_stored"), "_span", "left")
+    unseen = F.when(F.col("_stored").isNull(), F.col("_found")).otherwise(F.array_except("_found", "_stored"))
+    return both.select("_span", F.explode(unseen).alias("_place")).select(
+        (F.shiftleft("_span", 14) + F.col("_place")).alias("epoch"))
+
+
 def epochs_to_time_rows(epochs: DataFrame) -> DataFrame:
     """The time-dimension row of every epoch second."""
     p = time_part_columns("_ts")

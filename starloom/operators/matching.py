@@ -55,7 +55,8 @@ def neighbour_pairs(positioned: DataFrame, window: int = 8, fields: tuple[str, .
     spill = (base.where(F.pmod(F.col("position") - 1, F.lit(bucket_rows)) < F.lit(window - 1))
              .withColumn("_bucket", F.col("_bucket") - 1).where(F.col("_bucket") >= 0)
              .withColumn("_own", F.lit(False)))
-    stacked = own.unionByName(spill)
+    # shuffled first, because the structs below would otherwise be shuffled beside the columns they repeat
+    stacked = own.unionByName(spill).repartition(*gcols, "_bucket")
     w = Window.partitionBy(*gcols, "_bucket").orderBy("position")
     row = F.struct(*side)
     ahead = F.array(*[F.lead(row, k).over(w) for k in range(1, window)])

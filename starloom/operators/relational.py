@@ -17,6 +17,19 @@ def new_keys(target: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.dropDuplicates(key).join(target.select(*key), key, "left_anti")
 
 
+#: Keys that are sent to every task; they take some 50 MB there.
+BROADCAST_KEYS = 2_000_000
+
+
+def matching_rows(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """The rows that an inner join with ``few`` on an integer ``key`` can use, or all rows when ``few`` has too many keys.
+
+    Rows are dropped where they are read, so a large table is not shuffled to meet a small one.
+    """
+    keys = few.select(key).where(F.col(key).isNotNull()).distinct()
+    return rows.join(F.broadcast(keys), key, "left_semi") if keys.count() <= BROADCAST_KEYS else rows
+
+
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """The first row of each group in ``order`` (like DISTINCT ON).
 

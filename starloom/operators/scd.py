@@ -168,7 +168,8 @@ def scd_load(dim: DataFrame, batch: DataFrame, key: str, sk: str, tracked: list[
     }
     if overwrite:
         derived["_incoming"] = F.max(F.when(F.col("_new"), F.struct(*overwrite))).over(whole)
-    staged = stacked.withColumns(derived)
+    # shuffled first, because the windows' structs repeat most columns and would otherwise be shuffled beside them
+    staged = stacked.repartition(key).withColumns(derived)
     if overwrite:
         staged = staged.withColumns({c: F.when(F.col("_incoming").isNotNull(), F.col("_incoming")[c])
                                      .otherwise(F.col(c)) for c in overwrite})

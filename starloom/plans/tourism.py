@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.flags import present, truthy
 from starloom.functions.timeparts import (
-    distinct_epochs, epoch_seconds, epochs_to_time_rows, opening_intervals, zoneless)
+    epoch_seconds, epochs_to_time_rows, opening_intervals, unseen_epochs, zoneless)
 from starloom.operators.conform import denormalize_activity, denormalize_visitor
 from starloom.operators.intervals import version_at, version_history
 from starloom.operators.keys import assign_surrogates, current_version, lookup_surrogates, translate_keys
 from starloom.operators.matching import exclude_merged, final_targets, find_matches, survivors
 from starloom.operators.quality import repair_implications, repair_log
-from starloom.operators.relational import new_keys, replace_bridge_groups
+from starloom.operators.relational import matching_rows, replace_bridge_groups
 from starloom.operators.scd import scd_load
 from starloom.session import scratch_folder
 from starloom.sources.schemas import (
@@ -68,8 +68,9 @@ class Sources:
             addr = self.all("address") if with_address else None
             return denormalize_activity(self.all("activity"), sats, addr, on=("snapshot",))
         sats = [self.snapshot(t, snapshot) for t in SATELLITES]
-        addr = self.snapshot("address", snapshot) if with_address else None
-        return denormalize_activity(self.snapshot("activity", snapshot), sats, addr)
+        activity = self.snapshot("activity", snapshot)
+        addr = matching_rows(self.snapshot("address", snapshot), activity, "address_id") if with_address else None
+        return denormalize_activity(activity, sats, addr)
 
 
 def visitor_candidates(joined: DataFrame) -> DataFrame:
@@ -112,12 +113,12 @@ class StarRun:
 
     def add_instants(self, instants: DataFrame) -> None:
         """Append the time rows of unseen instants (column ``instant``); existing rows never change."""
-        self.add_seconds(distinct_epochs(instants))
+        self.add_seconds(instants.where(F.col("instant").isNotNull()).select(epoch_seconds("instant").alias("epoch")))
 
     def add_seconds(self, epochs: DataFrame) -> None:
         """Append the time rows of unseen epoch seconds (column ``epoch``, no NULLs)."""
         dim = self.warehouse.read("dim_time")
-        self.warehouse.append("dim_time", epochs_to_time_rows(new_keys(dim, epochs, ["epoch"])))
+        self.warehouse.append("dim_time", epochs_to_time_rows(unseen_epochs(epochs, dim)))
 
     # --- dimensions --------------------------------------------------------------------------
 

@@ -11,14 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions import similarity as S
-from starloom.functions.timeparts import instants_to_time_rows, opening_intervals, time_parts, total_months
+from starloom.functions.timeparts import instants_to_time_rows, opening_intervals, time_parts, total_months, unseen_epochs
 from starloom.operators import keys as K
 from starloom.operators import matching as M
 from starloom.operators import quality as Q
+from starloom.operators import relational
 from starloom.operators.relational import first_per_key, insert_if_absent, replace_bridge_groups
 from starloom.operators.scd import close_validity, drop_unchanged_versions, exclude_covered, scd_load
 from starloom.plans import facts
-from tests.conftest import data_dir
+from tests.conftest import data_dir, plan_of
 
 T1, T2, T3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
 
@@ -347,3 +348,31 @@ def test_history_problems_finds_each_break(spark):
                    (3, "no open version"), (4, "versions share a start"),
                    (4, "period does not meet the next start"),
                    (5, "surrogate repeats"), (6, "surrogate repeats")}
+
+
+def test_unseen_epochs(spark):
+    found = [-1, -1, 0, 16383, 16384, 16384, -16384, -16385, 1_700_000_000, 5 * 10**11]
+    stored = [0, 16384, -16385, 3]
+    frame = lambda values: spark.createDataFrame([(v,) for v in values], "epoch long")
+    unseen = lambda a, b: sorted(r.epoch for r in unseen_epochs(frame(a), frame(b)).collect())
+    assert unseen(found, stored) == sorted(set(found) - set(stored))
+    assert unseen(found, []) == sorted(set(found)) and unseen([], stored) == []
+
+
+def test_matching_rows(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")], "k long, v string")
+    few = spark.createDataFrame([(1,), (1,), (3,), (None,)], "k long")
+    values = lambda: sorted(r.v for r in relational.matching_rows(rows, few, "k").collect())
+    assert values() == ["a", "a", "c"]
+    monkeypatch.setattr(relational, "BROADCAST_KEYS", 1)
+    assert values() == ["a", "a", "b", "c", "d"]
+
+
+def test_windows_build_their_structs_after_the_shuffle(spark):
+    dim = spark.createDataFrame([(1, 7, T1, None, "x", "y")], "sk long, k long, validity_start timestamp_ntz, validity_end timestamp_ntz, a string, b string")
+    batch = spark.createDataFrame([(7, "x", "z"), (8, "x", "y")], "k long, a string, b string")
+    loaded = scd_load(dim, batch, "k", "sk", ["a"], ["b"], T2, dim.columns).dimension
+    visitors = spark.createDataFrame([(1, 1, "x"), (2, 2, "y")], "visitor_id long, position long, firstname string")
+    for frame in (loaded, M.neighbour_pairs(visitors, 2, ("firstname",), group=None)):
+        before, shuffled = plan_of(frame).split("Exchange hashpartitioning", 1)
+        assert "Window" in before and "struct(" not in shuffled
